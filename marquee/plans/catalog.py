@@ -115,3 +115,95 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         F.lit("duplicates_removed").alias("rule"), "rows"
     )
     return counted.unionByName(surplus).select("rule", F.col("rows").cast("bigint"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered under their
+# names.  It states the prepared catalog independently of the Spark code:
+# nested values are pulled out with regular expressions instead of a parser.
+# Surviving duplicates follow the same total order: most votes, then the rest
+# of the row, each largest first with NULL lowest.
+
+# A Python-literal value: quoted text in either style, or a bare token.
+_LITERAL_VALUE = r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^,}]+)"""
+
+
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _sql_unquote(v: str) -> str:
+    return (
+        f"CASE WHEN {v} IS NULL OR {v} IN ('', 'None') THEN NULL "
+        f"WHEN {v}[1] IN ('''', '\"') THEN {v}[2:-2] ELSE trim({v}) END"
+    )
+
+
+def sql_literal_value(obj: str, key: str) -> str:
+    """SQL for the text value of ``key`` in a Python-literal object cell."""
+    pattern = "'" + key + "': " + _LITERAL_VALUE
+    return _sql_unquote(f"regexp_extract({obj}, {_sql_text(pattern)}, 1)")
+
+
+def sql_literal_list(cell: str, fields: tuple[str, ...]) -> str:
+    """SQL for a Python-literal list cell as a list of structs of ``fields``;
+    NULL when the cell is not a bracketed list."""
+    parts = ", ".join(f'"{f}": {sql_literal_value("e", f)}' for f in fields)
+    return (
+        f"CASE WHEN regexp_full_match({cell}, '\\s*\\[.*\\]\\s*') THEN "
+        f"list_transform(regexp_extract_all({cell}, '\\{{[^{{}}]*\\}}'), lambda e: {{{parts}}}) END"
+    )
+
+
+def sql_literal_names(cell: str) -> str:
+    """SQL for the comma-joined non-NULL names of a Python-literal list."""
+    names = f"list_transform({sql_literal_list(cell, ('name',))}, lambda x: x.name)"
+    return f"array_to_string(list_filter({names}, lambda x: x IS NOT NULL), ',')"
+
+
+FILTERED_CATALOG_SQL = """
+  SELECT * REPLACE (
+    CASE WHEN genres = '[]' THEN '[{''id'': 0, ''name'': ''Unknown''}]' ELSE genres END AS genres,
+    CASE WHEN production_companies = '[]' THEN '[{''name'': ''Unknown'', ''id'': 0}]'
+         ELSE production_companies END AS production_companies,
+    CASE WHEN production_countries = '[]' THEN '[{''iso_3166_1'': ''Unknown'', ''name'': ''Unknown''}]'
+         ELSE production_countries END AS production_countries)
+  FROM movies_metadata
+  WHERE id IS NOT NULL AND id NOT IN ('82663', '162372', '215848')
+    AND genres IS NOT NULL AND production_companies IS NOT NULL AND production_countries IS NOT NULL
+"""
+
+PREPARED_CATALOG_SQL = f"""
+WITH filtered AS ({FILTERED_CATALOG_SQL}), typed AS (
+  SELECT * REPLACE (
+    TRY_CAST(trunc(TRY_CAST(budget AS DECIMAL(38, 6))) AS BIGINT) AS budget,
+    TRY_CAST(trunc(revenue) AS BIGINT) AS revenue,
+    TRY_CAST(popularity AS FLOAT) AS popularity)
+  FROM filtered
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY imdb_id, title, release_date, overview
+    ORDER BY vote_count DESC NULLS LAST, adult DESC NULLS LAST, belongs_to_collection DESC NULLS LAST,
+      budget DESC NULLS LAST, genres DESC NULLS LAST, homepage DESC NULLS LAST, id DESC NULLS LAST,
+      original_language DESC NULLS LAST, original_title DESC NULLS LAST, popularity DESC NULLS LAST,
+      poster_path DESC NULLS LAST, production_companies DESC NULLS LAST,
+      production_countries DESC NULLS LAST, revenue DESC NULLS LAST, runtime DESC NULLS LAST,
+      spoken_languages DESC NULLS LAST, status DESC NULLS LAST, tagline DESC NULLS LAST,
+      video DESC NULLS LAST, vote_average DESC NULLS LAST) AS rn
+  FROM typed
+), kept AS (
+  SELECT * EXCLUDE (rn) RENAME (id AS id_ori, poster_path AS poster_path_ori) FROM ranked WHERE rn = 1
+), collection AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(belongs_to_collection, '\\s*\\{{.*\\}}\\s*') THEN belongs_to_collection END AS _obj
+  FROM kept
+)
+SELECT * EXCLUDE (_obj),
+  {sql_literal_value('_obj', 'backdrop_path')} AS backdrop_path,
+  {sql_literal_value('_obj', 'id')} AS id,
+  {sql_literal_value('_obj', 'name')} AS name,
+  {sql_literal_value('_obj', 'poster_path')} AS poster_path,
+  {sql_literal_names('production_companies')} AS production_companies_values,
+  {sql_literal_names('production_countries')} AS production_countries_values,
+  {sql_literal_names('genres')} AS genres_value
+FROM collection
+"""

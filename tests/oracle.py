@@ -1,0 +1,57 @@
+"""Compare a Spark result with reference SQL run by DuckDB over the same
+Parquet tables, as multisets of rows."""
+
+from __future__ import annotations
+
+import math
+import os
+from collections import Counter
+from datetime import date, datetime
+from decimal import Decimal
+
+import duckdb
+from pyspark.sql import DataFrame
+
+TABLES = ("movies_metadata", "ratings", "credits", "keywords", "links")
+
+
+def run_sql(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(root, f"{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return float(f"{v:.9g}") if v != 0 else 0.0
+    if isinstance(v, Decimal):
+        return _norm(float(v))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime):
+        return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, date):
+        return v.isoformat()
+    return v
+
+
+def rows_of(df: DataFrame) -> tuple[list[str], list[tuple]]:
+    return df.columns, [tuple(r) for r in df.collect()]
+
+
+def assert_same(df: DataFrame, root: str, sql: str) -> None:
+    names, got = rows_of(df)
+    ref_names, ref = run_sql(root, sql)
+    assert [n.lower() for n in names] == [n.lower() for n in ref_names]
+    a = Counter(tuple(_norm(v) for v in r) for r in got)
+    b = Counter(tuple(_norm(v) for v in r) for r in ref)
+    only_spark = list((a - b).elements())[:5]
+    only_sql = list((b - a).elements())[:5]
+    assert a == b, f"{len(got)} vs {len(ref)} rows; only in Spark: {only_spark}; only in SQL: {only_sql}"
