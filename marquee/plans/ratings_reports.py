@@ -63,3 +63,89 @@ def rating_vote_agreement(spark: SparkSession, root: str) -> DataFrame:
     stats = ratings.movie_rating_stats(_ratings(spark, root))
     out = joins.rating_vote_agreement(stats, cat.catalog_for_reports(spark, root))
     return out.select("titles", F.round("r", DIGITS).alias("r"))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over the raw inputs
+# registered under their names; compared with the Spark results in the tests.
+
+_USABLE = "usable AS (SELECT * FROM ratings WHERE rating IS NOT NULL AND NOT isnan(rating))"
+_CATALOG = f"catalog AS ({cat.PREPARED_CATALOG_SQL})"
+_WHOLE = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) END"
+_KEYED = f"keyed AS (SELECT *, {_WHOLE.format(c='id_ori')} AS mid FROM catalog)"
+
+REPEATED_RATINGS_SQL = """
+SELECT userId, movieId, count(*) AS rows,
+  count(DISTINCT rating) FILTER (WHERE rating IS NOT NULL AND NOT isnan(rating)) AS distinct_ratings,
+  min(timestamp) AS first_time, max(timestamp) AS last_time
+FROM ratings GROUP BY userId, movieId HAVING count(*) > 1
+"""
+
+LATEST_RATING_PER_PAIR_SQL = f"""
+WITH {_USABLE}, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY userId, movieId ORDER BY timestamp DESC, rating DESC) AS rn FROM usable)
+SELECT userId, movieId, rating, timestamp FROM ranked WHERE rn = 1
+"""
+
+RATING_VALUE_HISTOGRAM_SQL = f"WITH {_USABLE} SELECT rating, count(*) AS count FROM usable GROUP BY rating ORDER BY rating"
+
+RATINGS_PER_YEAR_SQL = f"""
+WITH {_USABLE}
+SELECT CAST(year(make_timestamp(timestamp * 1000000)) AS INTEGER) AS year, count(*) AS ratings,
+  count(DISTINCT userId) AS users, count(DISTINCT movieId) AS titles, avg(rating) AS mean_rating
+FROM usable GROUP BY 1 ORDER BY 1
+"""
+
+MOVIE_RATING_STATS_SQL = f"""
+WITH {_USABLE}
+SELECT movieId, count(*) AS ratings, count(DISTINCT userId) AS users, avg(rating) AS mean_rating,
+  round(stddev_samp(rating), 9) AS stddev_rating, min(timestamp) AS first_time, max(timestamp) AS last_time
+FROM usable GROUP BY movieId
+"""
+
+USER_ACTIVITY_STATS_SQL = f"""
+WITH {_USABLE}
+SELECT userId, count(*) AS ratings, count(DISTINCT movieId) AS titles, avg(rating) AS mean_rating,
+  min(timestamp) AS first_time, max(timestamp) AS last_time
+FROM usable GROUP BY userId
+"""
+
+TOP_RATED_MOVIES_SQL = f"""
+WITH {_USABLE}, s AS (
+  SELECT movieId, count(*) AS ratings, avg(rating) AS mean_rating FROM usable GROUP BY movieId HAVING count(*) >= 50),
+r AS (SELECT *, row_number() OVER (ORDER BY mean_rating DESC, ratings DESC, movieId ASC) AS rank FROM s)
+SELECT CAST(rank AS INTEGER) AS rank, movieId, ratings, mean_rating FROM r WHERE rank <= 100
+"""
+
+DANGLING_RATINGS_SQL = f"""
+WITH ids AS (SELECT DISTINCT {_WHOLE.format(c='id')} AS mid FROM movies_metadata)
+SELECT movieId, count(*) AS ratings, count(DISTINCT userId) AS users FROM ratings
+WHERE movieId NOT IN (SELECT mid FROM ids WHERE mid IS NOT NULL) GROUP BY movieId
+"""
+
+RATINGS_WITH_TITLES_SQL = f"""
+WITH {_USABLE}, {_CATALOG}, {_KEYED}
+SELECT r.userId, r.movieId, r.rating, r.timestamp, k.title,
+  CAST(CASE WHEN regexp_full_match(k.release_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+       THEN year(try_strptime(k.release_date, '%Y-%m-%d')) END AS INTEGER) AS release_year,
+  k.genres_value
+FROM usable r JOIN keyed k ON r.movieId = k.mid
+"""
+
+GENRE_RATING_STATS_SQL = f"""
+WITH {_USABLE}, {_CATALOG}, {_KEYED},
+g AS (SELECT mid, unnest({cat.sql_literal_list('genres', ('id', 'name'))}).name AS genre FROM keyed)
+SELECT g.genre, count(*) AS ratings, count(DISTINCT r.movieId) AS titles, avg(CAST(r.rating AS DOUBLE)) AS mean_rating
+FROM usable r JOIN g ON r.movieId = g.mid GROUP BY g.genre
+"""
+
+RATING_VOTE_AGREEMENT_SQL = f"""
+WITH {_USABLE}, {_CATALOG}, {_KEYED},
+s AS (SELECT movieId, count(*) AS ratings, avg(rating) AS mean_rating FROM usable GROUP BY movieId),
+p AS (
+  SELECT CAST(k.vote_average AS DOUBLE) AS va, s.mean_rating AS mr FROM s JOIN keyed k ON s.movieId = k.mid
+  WHERE s.ratings >= 20 AND k.vote_average IS NOT NULL AND NOT isnan(k.vote_average))
+SELECT count(*) AS titles,
+  CASE WHEN stddev_samp(va) <> 0 AND stddev_samp(mr) <> 0
+       THEN round(covar_samp(va, mr) / (stddev_samp(va) * stddev_samp(mr)), 9) END AS r
+FROM p
+"""
