@@ -17,8 +17,15 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 # Options shared by the CSV reader and writer: header line, doubled quotes as
-# the escape, line breaks allowed inside quoted fields.
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+# the escape, line breaks allowed inside quoted fields, white space kept.
+_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def read_csv(
