@@ -19,32 +19,47 @@ from marquee.operators.ratings import latest_per_pair
 from marquee.sources.checkpoints import checkpoint_root
 
 KEYS = ("userId", "movieId")
+ORDER = ("timestamp", "rating")
 BUCKETS = 64
 
 
+def latest_per_key(df: DataFrame, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER) -> DataFrame:
+    """One row per key: the largest ``order`` tuple wins (NULL lowest)."""
+    if tuple(order) == ORDER and set(df.columns) == set(keys) | set(ORDER):
+        return latest_per_pair(df, keys)
+    rest = [c for c in df.columns if c not in keys]
+    best = F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *rest)).alias("_b")
+    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_b.{c}").alias(c) for c in rest])
+
+
 def _bucketed(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     return df.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
 
-def create(rows: DataFrame, path: str, keys: Sequence[str] = KEYS, buckets: int = BUCKETS) -> None:
+def create(
+    rows: DataFrame, path: str, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER, buckets: int = BUCKETS
+) -> None:
     """Store the latest row per key of ``rows`` at ``path``, replacing it."""
-    latest = _bucketed(latest_per_pair(rows, keys), keys, buckets)
+    latest = _bucketed(latest_per_key(rows, keys, order), keys, buckets)
     latest.write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
-def merge(updates: DataFrame, path: str, keys: Sequence[str] = KEYS, buckets: int = BUCKETS) -> int:
+def merge(
+    updates: DataFrame, path: str, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER, buckets: int = BUCKETS
+) -> int:
     """Merge ``updates`` into the table at ``path`` by key: a row replaces the
-    stored one when its timestamp is larger, or equal with a larger rating;
-    new keys are inserted.  Returns the number of buckets rewritten."""
+    stored one when its ``order`` tuple is larger (for ratings: a larger
+    timestamp, or an equal one with a larger rating); new keys are inserted.
+    Returns the number of buckets rewritten."""
     spark = updates.sparkSession
     checkpoint_root(spark)
-    latest = _bucketed(latest_per_pair(updates, keys), keys, buckets).persist(StorageLevel.MEMORY_AND_DISK)
+    latest = _bucketed(latest_per_key(updates, keys, order), keys, buckets).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = sorted(r["bucket"] for r in latest.select("bucket").distinct().collect())
         if not touched:
             return 0
         stored = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-        merged = latest_per_pair(stored.drop("bucket").unionByName(latest.drop("bucket")), keys)
+        merged = latest_per_key(stored.drop("bucket").unionByName(latest.drop("bucket")), keys, order)
         merged = _bucketed(merged, keys, buckets).checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
@@ -57,6 +72,25 @@ def merge(updates: DataFrame, path: str, keys: Sequence[str] = KEYS, buckets: in
         latest.unpersist()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when a table has been stored at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except Exception:
+        return False
+    return True
+
+
+def upsert(
+    updates: DataFrame, path: str, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER, buckets: int = BUCKETS
+) -> None:
+    """Create the table from ``updates`` if absent, else merge them in."""
+    if exists(updates.sparkSession, path):
+        merge(updates, path, keys, order, buckets)
+    else:
+        create(updates, path, keys, order, buckets)
+
+
 def read(spark: SparkSession, path: str) -> DataFrame:
     """The stored table without its bucket column."""
     return spark.read.parquet(path).drop("bucket")
