@@ -308,22 +308,21 @@ def density(df: DataFrame, col: str = "runtime", points: int = 200) -> DataFrame
     """Gaussian kernel density over an even grid from min to max.
 
     Bandwidth is Scott's rule, s * n^(-1/5).  Values are first counted per
-    distinct value (combined map-side), then one aggregation sums every grid
-    point's kernel terms, so work is distinct values times grid points and
-    nothing is replicated per row.  No rows when n < 2 or s = 0.
+    distinct value (combined map-side); each distinct value then emits its
+    weighted kernel term for every grid point and the terms are summed per
+    point, again combined map-side, so the shuffle carries at most ``points``
+    rows per task.  No rows when n < 2 or s = 0.
     """
     spark = df.sparkSession
     v = F.col(col).cast("double")
     distinct = df.select(v.alias("v")).where(is_number("v")).groupBy("v").agg(F.count("*").alias("w"))
     distinct = distinct.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_col = F.sum("w")
-        mean = F.sum(F.col("w") * F.col("v")) / n_col
         first = distinct.agg(
-            n_col.alias("n"),
+            F.sum("w").alias("n"),
             F.min("v").alias("lo"),
             F.max("v").alias("hi"),
-            mean.alias("mean"),
+            (F.sum(F.col("w") * F.col("v")) / F.sum("w")).alias("mean"),
         ).first()
         n, lo, hi, m = first["n"] or 0, first["lo"], first["hi"], first["mean"]
         empty = spark.createDataFrame([], "x double, density double")
@@ -334,18 +333,12 @@ def density(df: DataFrame, col: str = "runtime", points: int = 200) -> DataFrame
         if s == 0:
             return empty
         h = s * n ** (-1 / 5)
-        xs = [lo + i * (hi - lo) / (points - 1) for i in range(points)]
         norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-        sums = [
-            F.sum(F.col("w") * F.exp(F.lit(-0.5) * ((F.lit(x) - F.col("v")) / F.lit(h)) ** 2)).alias(f"d{i}")
-            for i, x in enumerate(xs)
-        ]
-        row = distinct.agg(*sums)
-        return row.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(x).alias("x"), (F.col(f"d{i}") * F.lit(norm)).alias("density")) for i, x in enumerate(xs)])
-            ).alias("p")
-        ).select("p.x", "p.density")
+        grid = distinct.select("v", "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+        x = F.lit(lo) + F.col("i") * F.lit(hi - lo) / F.lit(points - 1)
+        term = F.col("w") * F.exp(F.lit(-0.5) * ((x - F.col("v")) / F.lit(h)) ** 2)
+        sums = grid.groupBy("i").agg(F.sum(term).alias("total"))
+        return sums.select(x.alias("x"), (F.col("total") * F.lit(norm)).alias("density"))
     finally:
         distinct.unpersist()
 
@@ -355,26 +348,32 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Rows with a NULL or NaN in any column are dropped once for all pairs.
     r is the sample covariance over the product of sample standard
-    deviations; NULL when a deviation is 0 or fewer than 2 rows remain.  One
-    aggregation computes all pairs.  Returns ``a, b, r``.
+    deviations; NULL when a deviation is 0 or fewer than 2 rows remain.  Two
+    passes of plain sums: the means, then the cross products of centred
+    values, which keeps the sums accurate for large amounts.  Returns
+    ``a, b, r``.
     """
-    complete = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     keep = F.lit(True)
     for c in cols:
         keep = keep & is_number(c)
-    complete = complete.where(keep)
-    aggs = [F.stddev_samp(c).alias(f"s_{i}") for i, c in enumerate(cols)]
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    aggs += [F.covar_samp(cols[i], cols[j]).alias(f"c_{i}_{j}") for i, j in pairs]
-    wide = complete.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            r = F.try_divide(F.col(f"c_{lo}_{hi}"), F.col(f"s_{i}") * F.col(f"s_{j}"))
-            r = F.when((F.col(f"s_{i}") != 0) & (F.col(f"s_{j}") != 0), r)
-            entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r")))
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.a", "e.b", "e.r")
+    complete = df.where(keep).select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    complete = complete.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        means = complete.agg(F.count("*").alias("n"), *[F.avg(f"c{i}").alias(f"m{i}") for i in range(len(cols))]).first()
+        n = means["n"]
+        centred = complete.select(*[(F.col(f"c{i}") - F.lit(means[f"m{i}"] or 0.0)).alias(f"d{i}") for i in range(len(cols))])
+        pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+        sums = centred.agg(*[F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"s{i}_{j}") for i, j in pairs])
+        entries = []
+        for i, a in enumerate(cols):
+            for j, b in enumerate(cols):
+                lo, hi = min(i, j), max(i, j)
+                sxx, syy, sxy = F.col(f"s{i}_{i}"), F.col(f"s{j}_{j}"), F.col(f"s{lo}_{hi}")
+                r = F.when((F.lit(n) >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+                entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r")))
+        return sums.select(F.explode(F.array(*entries)).alias("e")).select("e.a", "e.b", "e.r")
+    finally:
+        complete.unpersist()
 
 
 def pearson(df: DataFrame, x: str, y: str) -> DataFrame:

@@ -24,6 +24,10 @@ from marquee.sources.files import read_input
 from marquee.sources.schemas import CATALOG
 from marquee.sources.tables import save_table
 
+# Attributes of a collection record, always present as columns; further keys
+# found in the data are added after discovery.
+COLLECTION_KEYS = ("backdrop_path", "id", "name", "poster_path")
+
 VALUE_COLUMNS = {
     "production_companies_values": ("production_companies", COMPANIES),
     "production_countries_values": ("production_countries", COUNTRIES),
@@ -44,11 +48,10 @@ def deduplicated_catalog(raw: DataFrame) -> DataFrame:
     return cleaning.deduplicate(typed, cleaning.DUPLICATE_KEY, prefer).transform(cleaning.rename_columns)
 
 
-def clean_catalog(raw: DataFrame, collection_keys: Sequence[str] = ()) -> DataFrame:
+def clean_catalog(raw: DataFrame, collection_keys: Sequence[str] = COLLECTION_KEYS) -> DataFrame:
     """The prepared catalog with the given collection keys as columns.
 
-    Lazy: no job runs.  Reports that do not need the collection columns use
-    this directly and skip key discovery.
+    Lazy: no job runs.  Reports use this directly and skip key discovery.
     """
     deduped = deduplicated_catalog(raw)
     flat = map_to_columns(deduped, parse_map("belongs_to_collection"), sorted(collection_keys))
@@ -56,13 +59,14 @@ def clean_catalog(raw: DataFrame, collection_keys: Sequence[str] = ()) -> DataFr
 
 
 def prepare_catalog(raw: DataFrame) -> DataFrame:
-    """The prepared catalog with every collection key that occurs as a column.
+    """The prepared catalog with the collection attributes and every other
+    collection key that occurs as columns.
 
     The deduplicated catalog is persisted once: key discovery and the final
     projection both read it.
     """
     deduped = deduplicated_catalog(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    keys = collect_map_keys(deduped, parse_map("belongs_to_collection"))
+    keys = sorted(set(COLLECTION_KEYS) | set(collect_map_keys(deduped, parse_map("belongs_to_collection"))))
     flat = map_to_columns(deduped, parse_map("belongs_to_collection"), keys)
     return flat.withColumns({name: joined_names(parse_list(src, schema)) for name, (src, schema) in VALUE_COLUMNS.items()})
 
@@ -72,7 +76,7 @@ def raw_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_for_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Prepared catalog without collection-key columns (no discovery job)."""
+    """Prepared catalog with the collection attributes (no discovery job)."""
     return clean_catalog(raw_catalog(spark, root))
 
 

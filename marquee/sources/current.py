@@ -41,7 +41,7 @@ def create(
 ) -> None:
     """Store the latest row per key of ``rows`` at ``path``, replacing it."""
     latest = _bucketed(latest_per_key(rows, keys, order), keys, buckets)
-    latest.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    latest.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def merge(
@@ -60,7 +60,7 @@ def merge(
             return 0
         stored = spark.read.parquet(path).where(F.col("bucket").isin(touched))
         merged = latest_per_key(stored.drop("bucket").unionByName(latest.drop("bucket")), keys, order)
-        merged = _bucketed(merged, keys, buckets).checkpoint(eager=True)
+        merged = _bucketed(merged, keys, buckets).repartition(len(touched), "bucket").checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
