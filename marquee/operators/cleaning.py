@@ -89,17 +89,17 @@ def deduplicate(
 ) -> DataFrame:
     """Keep one row per key.
 
-    ``prefer`` lists sort keys, largest first wins (NULL lowest); the rest of
-    the row breaks remaining ties so the survivor is repeatable.  Done as a
-    grouped ``max`` over a struct rather than a window, so a key holding a
+    ``prefer`` lists sort keys, largest first wins (NULL lowest).  Each
+    column is taken with ``max_by`` under that order, so a report that needs
+    a few columns reads only those, the keys and the order columns.  Make the
+    order unique within a key (end it with an id) so every column comes from
+    the same row.  Grouped aggregation rather than a window: a key holding a
     large share of the rows is combined map-side instead of landing in one
     task.
     """
     if prefer is None:
         return df.dropDuplicates(list(keys))
+    order = F.struct(*[p.alias(f"_k{i}") for i, p in enumerate(prefer)])
     others = [c for c in df.columns if c not in keys]
-    order = [p.alias(f"_k{i}") for i, p in enumerate(prefer)]
-    best = F.max(F.struct(*order, *[F.col(c) for c in others])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others]).select(
-        *df.columns
-    )
+    kept = df.groupBy(*keys).agg(*[F.max_by(F.col(c), order).alias(c) for c in others])
+    return kept.select(*df.columns)

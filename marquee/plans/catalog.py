@@ -41,10 +41,15 @@ def filtered_catalog(raw: DataFrame) -> DataFrame:
     return raw.transform(cleaning.exclude_ids).transform(cleaning.require_present).transform(cleaning.fill_empty_lists)
 
 
+# Order that picks the surviving copy of a duplicated entry: most votes, then
+# the larger short measures, then the id, each largest first with NULL lowest.
+SURVIVOR_ORDER = ("vote_count", "popularity", "revenue", "budget", "runtime", "vote_average", "id")
+
+
 def deduplicated_catalog(raw: DataFrame) -> DataFrame:
     """Filtered, typed and deduplicated catalog with renamed id columns."""
     typed = filtered_catalog(raw).transform(cleaning.coerce_types)
-    prefer = [F.col("vote_count")]
+    prefer = [F.col(c) for c in SURVIVOR_ORDER]
     return cleaning.deduplicate(typed, cleaning.DUPLICATE_KEY, prefer).transform(cleaning.rename_columns)
 
 
@@ -124,8 +129,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB dialect) over the raw tables registered under their
 # names.  It states the prepared catalog independently of the Spark code:
 # nested values are pulled out with regular expressions instead of a parser.
-# Surviving duplicates follow the same total order: most votes, then the rest
-# of the row, each largest first with NULL lowest.
+# Surviving duplicates follow the same order, then the rest of the row.
 
 # A Python-literal value: quoted text in either style, or a bare token.
 _LITERAL_VALUE = r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^,}]+)"""
@@ -186,13 +190,13 @@ WITH filtered AS ({FILTERED_CATALOG_SQL}), typed AS (
 ), ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY imdb_id, title, release_date, overview
-    ORDER BY vote_count DESC NULLS LAST, adult DESC NULLS LAST, belongs_to_collection DESC NULLS LAST,
-      budget DESC NULLS LAST, genres DESC NULLS LAST, homepage DESC NULLS LAST, id DESC NULLS LAST,
-      original_language DESC NULLS LAST, original_title DESC NULLS LAST, popularity DESC NULLS LAST,
+    ORDER BY vote_count DESC NULLS LAST, popularity DESC NULLS LAST, revenue DESC NULLS LAST,
+      budget DESC NULLS LAST, runtime DESC NULLS LAST, vote_average DESC NULLS LAST, id DESC NULLS LAST,
+      adult DESC NULLS LAST, belongs_to_collection DESC NULLS LAST, genres DESC NULLS LAST,
+      homepage DESC NULLS LAST, original_language DESC NULLS LAST, original_title DESC NULLS LAST,
       poster_path DESC NULLS LAST, production_companies DESC NULLS LAST,
-      production_countries DESC NULLS LAST, revenue DESC NULLS LAST, runtime DESC NULLS LAST,
-      spoken_languages DESC NULLS LAST, status DESC NULLS LAST, tagline DESC NULLS LAST,
-      video DESC NULLS LAST, vote_average DESC NULLS LAST) AS rn
+      production_countries DESC NULLS LAST, spoken_languages DESC NULLS LAST, status DESC NULLS LAST,
+      tagline DESC NULLS LAST, video DESC NULLS LAST) AS rn
   FROM typed
 ), kept AS (
   SELECT * EXCLUDE (rn) RENAME (id AS id_ori, poster_path AS poster_path_ori) FROM ranked WHERE rn = 1

@@ -28,6 +28,11 @@ _CSV_OPTIONS = {
 }
 
 
+# Marker the reader uses for unquoted empty fields; a NUL character never
+# occurs in text cells.
+_NULL_MARKER = "\u0000"
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -43,6 +48,9 @@ def read_csv(
     quotes, as plain delimited text readers do.
     """
     reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", str(multiline).lower())
+    # Unquoted empty fields are NULL and quoted ones empty text: give NULL a
+    # marker of its own so the reader does not fold "" into NULL.
+    reader = reader.option("nullValue", _NULL_MARKER).option("emptyValue", "")
     if not quoted:
         reader = reader.option("quote", "")
     if schema is None:
