@@ -1,0 +1,62 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A title can hold a third of all ratings.  Joined by key, all of its rows
+would meet in one task.  ``skew_safe_join`` first finds the hot keys with
+one grouped count (combined map-side), keeps at most ``max_hot`` of them,
+and gives each hot key as many salts as it has rows per average partition.
+Fact rows of a hot key pick a salt from a hash of their own values — the
+same salt on every recomputation — and the dimension rows of that key are
+repeated once per salt.  Other keys keep salt 0, so nothing else grows.
+The hot-key table is bounded by ``max_hot`` rows, which is what makes its
+broadcast safe.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_HOT_KEYS = 1000
+
+
+def hot_keys(fact: DataFrame, key: str, partitions: int, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+    """``_hot_key, _salts`` for keys holding more rows than an average
+    partition of ``partitions``; at most ``max_hot`` of the largest."""
+    counts = fact.groupBy(F.col(key).alias("_hot_key")).agg(F.count("*").alias("_n")).where(F.col("_hot_key").isNotNull())
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    per_partition = max(1, math.ceil(total / max(1, partitions)))
+    top = counts.where(F.col("_n") > per_partition).orderBy(F.desc("_n"), F.asc("_hot_key")).limit(max_hot).collect()
+    rows = [(r["_hot_key"], int(min(partitions, math.ceil(r["_n"] / per_partition)))) for r in top]
+    key_type = fact.schema[key].dataType.simpleString()
+    return fact.sparkSession.createDataFrame(rows, f"_hot_key {key_type}, _salts int")
+
+
+def skew_safe_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    how: str = "inner",
+    max_hot: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Equi-join ``fact.fact_key = dim.dim_key`` (inner or left), with hot
+    keys spread over several tasks.  Returns the columns of both sides."""
+    if how not in ("inner", "left"):
+        raise ValueError("skew_safe_join supports inner and left joins")
+    spark = fact.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(hot_keys(fact, fact_key, partitions, max_hot))
+    spread = fact.join(hot, fact[fact_key] == hot["_hot_key"], "left")
+    row_hash = F.xxhash64(*[spread[c] for c in fact.columns])
+    spread = spread.withColumn("_salt", F.coalesce(F.pmod(row_hash, spread["_salts"]), F.lit(0)).cast("int")).drop(
+        "_hot_key", "_salts"
+    )
+    copies = dim.join(hot, dim[dim_key] == hot["_hot_key"], "left")
+    copies = copies.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(copies["_salts"], F.lit(1)) - 1))
+    ).drop("_hot_key", "_salts")
+    cond = (spread[fact_key] == copies[dim_key]) & (spread["_salt"] == copies["_salt"])
+    joined = spread.join(copies, cond, how)
+    return joined.select(*[spread[c] for c in fact.columns], *[copies[c] for c in dim.columns])

@@ -171,3 +171,17 @@ def test_csv_round_trip_keeps_awkward_cells(spark, scratch):
     write_csv(df, path, mode="overwrite")
     back = read_csv(spark, path, schema=schema)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_skew_safe_join_equals_plain_join(spark):
+    from marquee.operators.skew import skew_safe_join
+
+    # Made-up fact rows: key 1 holds most rows, key 9 has no dimension row, NULL keys never match.
+    fact = spark.createDataFrame(
+        [(1, i) for i in range(900)] + [(2, i) for i in range(50)] + [(9, 0), (None, 1), (1, 0)], "k int, v int"
+    )
+    dim = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "n")], "dk int, name string")
+    for how in ("inner", "left"):
+        got = skew_safe_join(fact, dim, "k", "dk", how)
+        want = fact.join(dim, fact["k"] == dim["dk"], how)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*fact.columns, *dim.columns).collect()))
