@@ -9,18 +9,19 @@ merge is idempotent: replaying a batch leaves the table unchanged.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.operators.ratings import latest_per_pair
 from marquee.sources.checkpoints import checkpoint_root
 
 KEYS = ("userId", "movieId")
 ORDER = ("timestamp", "rating")
-BUCKETS = 64
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER) -> DataFrame:
@@ -36,29 +37,60 @@ def _bucketed(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     return df.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
 
+def _meta_path(path: str) -> str:
+    return path.rstrip("/") + "/_buckets"
+
+
+def _meta(spark: SparkSession, path: str) -> tuple[int, StructType]:
+    row = spark.read.schema("buckets int, schema string").json(_meta_path(path)).first()
+    if row is None:
+        raise FileNotFoundError(path)
+    return row["buckets"], StructType.fromJson(json.loads(row["schema"]))
+
+
+def bucket_count(spark: SparkSession, path: str) -> int:
+    """Number of key buckets the table at ``path`` was created with."""
+    return _meta(spark, path)[0]
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    """The stored rows with their bucket column, read with the recorded
+    schema so a table without rows still reads as empty."""
+    return spark.read.schema(_meta(spark, path)[1]).parquet(path)
+
+
 def create(
-    rows: DataFrame, path: str, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER, buckets: int = BUCKETS
+    rows: DataFrame, path: str, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER, buckets: int | None = None
 ) -> None:
-    """Store the latest row per key of ``rows`` at ``path``, replacing it."""
+    """Store the latest row per key of ``rows`` at ``path``, replacing it.
+
+    ``buckets`` defaults to the session's shuffle partitions, so a cluster
+    sized for its data gets buckets sized for it too; the count is recorded
+    beside the data for later merges.
+    """
+    spark = rows.sparkSession
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     latest = _bucketed(latest_per_key(rows, keys, order), keys, buckets)
     latest.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    meta = [(buckets, latest.schema.json())]
+    spark.createDataFrame(meta, "buckets int, schema string").coalesce(1).write.mode("overwrite").json(_meta_path(path))
 
 
-def merge(
-    updates: DataFrame, path: str, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER, buckets: int = BUCKETS
-) -> int:
+def merge(updates: DataFrame, path: str, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER) -> int:
     """Merge ``updates`` into the table at ``path`` by key: a row replaces the
     stored one when its ``order`` tuple is larger (for ratings: a larger
     timestamp, or an equal one with a larger rating); new keys are inserted.
     Returns the number of buckets rewritten."""
     spark = updates.sparkSession
     checkpoint_root(spark)
+    buckets = bucket_count(spark, path)
     latest = _bucketed(latest_per_key(updates, keys, order), keys, buckets).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = sorted(r["bucket"] for r in latest.select("bucket").distinct().collect())
         if not touched:
             return 0
-        stored = spark.read.parquet(path).where(F.col("bucket").isin(touched))
+        stored = _stored(spark, path).where(F.col("bucket").isin(touched))
         merged = latest_per_key(stored.drop("bucket").unionByName(latest.drop("bucket")), keys, order)
         merged = _bucketed(merged, keys, buckets).repartition(len(touched), "bucket").checkpoint(eager=True)
         (
@@ -75,22 +107,20 @@ def merge(
 def exists(spark: SparkSession, path: str) -> bool:
     """True when a table has been stored at ``path``."""
     try:
-        spark.read.parquet(path).schema
+        bucket_count(spark, path)
     except Exception:
         return False
     return True
 
 
-def upsert(
-    updates: DataFrame, path: str, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER, buckets: int = BUCKETS
-) -> None:
+def upsert(updates: DataFrame, path: str, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER) -> None:
     """Create the table from ``updates`` if absent, else merge them in."""
     if exists(updates.sparkSession, path):
-        merge(updates, path, keys, order, buckets)
+        merge(updates, path, keys, order)
     else:
-        create(updates, path, keys, order, buckets)
+        create(updates, path, keys, order)
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     """The stored table without its bucket column."""
-    return spark.read.parquet(path).drop("bucket")
+    return _stored(spark, path).drop("bucket")
