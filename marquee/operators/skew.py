@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +26,14 @@ def hot_keys(fact: DataFrame, key: str, partitions: int, max_hot: int = MAX_HOT_
     """``_hot_key, _salts`` for keys holding more rows than an average
     partition of ``partitions``; at most ``max_hot`` of the largest."""
     counts = fact.groupBy(F.col(key).alias("_hot_key")).agg(F.count("*").alias("_n")).where(F.col("_hot_key").isNotNull())
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    per_partition = max(1, math.ceil(total / max(1, partitions)))
-    top = counts.where(F.col("_n") > per_partition).orderBy(F.desc("_n"), F.asc("_hot_key")).limit(max_hot).collect()
+    # One row per key: small next to the fact table, and read twice below.
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = counts.agg(F.sum("_n")).first()[0] or 0
+        per_partition = max(1, math.ceil(total / max(1, partitions)))
+        top = counts.where(F.col("_n") > per_partition).orderBy(F.desc("_n"), F.asc("_hot_key")).limit(max_hot).collect()
+    finally:
+        counts.unpersist()
     rows = [(r["_hot_key"], int(min(partitions, math.ceil(r["_n"] / per_partition)))) for r in top]
     key_type = fact.schema[key].dataType.simpleString()
     return fact.sparkSession.createDataFrame(rows, f"_hot_key {key_type}, _salts int")

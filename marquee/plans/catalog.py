@@ -126,7 +126,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     return counted.unionByName(surplus).select("rule", F.col("rows").cast("bigint"))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered under their
+# Check SQL (DuckDB dialect) over the raw tables registered under their
 # names.  It states the prepared catalog independently of the Spark code:
 # nested values are pulled out with regular expressions instead of a parser.
 # Surviving duplicates follow the same order, then the rest of the row.

@@ -91,7 +91,7 @@ def runtime_density(spark: SparkSession, root: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     measures = cleaning.with_profit(_catalog(spark, root))
-    # Completeness is judged on the six source measures; profit is never NULL.
+    # Completeness is decided by the six source measures; profit is never NULL.
     complete = measures
     for c in CORRELATION_COLUMNS[:-1]:
         complete = complete.where(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")))
@@ -178,7 +178,7 @@ def prepare_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) for the reports above, over the raw inputs
+# Check SQL (DuckDB dialect) for the reports above, over the raw inputs
 # registered under their names.  Each states its report independently of the
 # Spark code and is compared with it in the tests.
 

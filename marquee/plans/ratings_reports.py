@@ -65,7 +65,7 @@ def rating_vote_agreement(spark: SparkSession, root: str) -> DataFrame:
     return out.select("titles", F.round("r", DIGITS).alias("r"))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above, over the raw inputs
+# Check SQL (DuckDB dialect) for the jobs above, over the raw inputs
 # registered under their names; compared with the Spark results in the tests.
 
 _USABLE = "usable AS (SELECT * FROM ratings WHERE rating IS NOT NULL AND NOT isnan(rating))"

@@ -1,4 +1,4 @@
-"""Catalog reports agree with their reference SQL on the test tables,
+"""Catalog reports agree with their check SQL on the test tables,
 including the small table set with NULLs, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ import os
 import pytest
 
 from marquee.plans import catalog_reports as cr
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 REPORTS = [
     "table_inventory", "missing_value_profile", "duplicate_groups", "duplicate_row_total",

@@ -1,4 +1,4 @@
-"""Rating analytics agree with their reference SQL on the test tables."""
+"""Rating analytics agree with their check SQL on the test tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import pytest
 
 from marquee.plans import ratings_reports as rr
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 JOBS = [
     "repeated_ratings", "latest_rating_per_pair", "rating_value_histogram", "ratings_per_year",

@@ -1,5 +1,5 @@
 """Registration, warehouse, ingest, CSV and upsert jobs: results agree with
-reference SQL, and reruns change nothing."""
+check SQL, and reruns change nothing."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans import warehouse as wh
 from marquee.sources import current
-from tests.oracle import assert_same, rows_of
+from tests.sql_check import assert_same, rows_of
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
