@@ -139,10 +139,18 @@ def _sql_text(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
 
 
+# Escapes of Python-literal text and the characters they stand for, as SQL
+# string literals: non-breaking space, single quote, double quote.
+_SQL_ESCAPES = ((r"'\xa0'", "chr(160)"), (r"'\'''", "''''"), ("'\\\"'", "'\"'"))
+
+
 def _sql_unquote(v: str) -> str:
+    inner = f"{v}[2:-2]"
+    for escape, char in _SQL_ESCAPES:
+        inner = f"replace({inner}, {escape}, {char})"
     return (
         f"CASE WHEN {v} IS NULL OR {v} IN ('', 'None') THEN NULL "
-        f"WHEN {v}[1] IN ('''', '\"') THEN {v}[2:-2] ELSE trim({v}) END"
+        f"WHEN {v}[1] IN ('''', '\"') THEN {inner} ELSE trim({v}) END"
     )
 
 
