@@ -58,22 +58,27 @@ def clean_catalog(raw: DataFrame, collection_keys: Sequence[str] = COLLECTION_KE
 
     Lazy: no job runs.  Reports use this directly and skip key discovery.
     """
-    deduped = deduplicated_catalog(raw)
+    return flatten_catalog(deduplicated_catalog(raw), collection_keys)
+
+
+def flatten_catalog(deduped: DataFrame, collection_keys: Sequence[str]) -> DataFrame:
+    """Add the collection keys and the joined-name columns to a deduplicated
+    catalog."""
     flat = map_to_columns(deduped, parse_map("belongs_to_collection"), sorted(collection_keys))
     return flat.withColumns({name: joined_names(parse_list(src, schema)) for name, (src, schema) in VALUE_COLUMNS.items()})
 
 
+def collection_keys(deduped: DataFrame) -> list[str]:
+    """The collection attributes plus every other key found in the data."""
+    return sorted(set(COLLECTION_KEYS) | set(collect_map_keys(deduped, parse_map("belongs_to_collection"))))
+
+
 def prepare_catalog(raw: DataFrame) -> DataFrame:
     """The prepared catalog with the collection attributes and every other
-    collection key that occurs as columns.
-
-    The deduplicated catalog is persisted once: key discovery and the final
-    projection both read it.
-    """
-    deduped = deduplicated_catalog(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    keys = sorted(set(COLLECTION_KEYS) | set(collect_map_keys(deduped, parse_map("belongs_to_collection"))))
-    flat = map_to_columns(deduped, parse_map("belongs_to_collection"), keys)
-    return flat.withColumns({name: joined_names(parse_list(src, schema)) for name, (src, schema) in VALUE_COLUMNS.items()})
+    collection key that occurs as columns.  Key discovery runs one job now;
+    the result stays lazy."""
+    deduped = deduplicated_catalog(raw)
+    return flatten_catalog(deduped, collection_keys(deduped))
 
 
 def raw_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -86,9 +91,16 @@ def catalog_for_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_catalog_table(spark: SparkSession, root: str, database: str = "movies", table: str = "clean_catalog") -> DataFrame:
-    """Prepare the catalog under ``root`` and store it as ``database.table``."""
-    prepared = prepare_catalog(raw_catalog(spark, root))
-    return save_table(prepared, database, table)
+    """Prepare the catalog under ``root`` and store it as ``database.table``.
+
+    The deduplicated catalog is persisted while the job runs, so key
+    discovery and the write read it once, and released afterwards.
+    """
+    deduped = deduplicated_catalog(raw_catalog(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return save_table(flatten_catalog(deduped, collection_keys(deduped)), database, table)
+    finally:
+        deduped.unpersist()
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:

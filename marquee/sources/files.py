@@ -3,17 +3,65 @@ comma-separated text with quoting."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marquee.sources.schemas import raw_schema
+
+# Inputs whose text cells may hold line breaks; the others are read in
+# splittable single-line mode.
+_MULTILINE_INPUTS = {"movies_metadata", "credits", "keywords"}
+
 
 def input_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def csv_input_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.csv"
+
+
+def input_format(spark: SparkSession, root: str, name: str) -> str:
+    """``parquet`` when ``<root>/<name>.parquet`` exists, else ``csv``."""
+    try:
+        spark.read.parquet(input_path(root, name))
+    except AnalysisException:
+        return "csv"
+    return "parquet"
+
+
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One input table stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(input_path(root, name))
+    """One input table: ``<root>/<name>.parquet``, or when that is absent the
+    comma-separated ``<root>/<name>.csv`` (a file or a folder of files) read
+    with the raw schema of the input, cells that do not parse becoming NULL."""
+    if input_format(spark, root, name) == "parquet":
+        return spark.read.parquet(input_path(root, name))
+    return read_csv(spark, csv_input_path(root, name), raw_schema(name), multiline=name in _MULTILINE_INPUTS)
+
+
+def csv_table_options(name: str) -> dict[str, str]:
+    """Reader options for an input stored as CSV, for table definitions."""
+    opts = {k: v for k, v in _CSV_OPTIONS.items()}
+    opts["multiLine"] = str(name in _MULTILINE_INPUTS).lower()
+    opts["nullValue"] = _NULL_MARKER
+    opts["emptyValue"] = ""
+    return opts
+
+
+def stream_location(spark: SparkSession, root: str, name: str) -> tuple[str, str, str]:
+    """``(format, folder, file glob)`` for streaming an input's files.
+
+    A single file is watched through its folder with its name as the glob;
+    a folder of files is watched directly.
+    """
+    fmt = input_format(spark, root, name)
+    path = input_path(root, name) if fmt == "parquet" else csv_input_path(root, name)
+    reader = spark.read.parquet(path) if fmt == "parquet" else spark.read.schema(raw_schema(name)).csv(path)
+    files = reader.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").rsplit("/", 1)[-1]):
+        return fmt, root.rstrip("/"), path.rstrip("/").rsplit("/", 1)[-1]
+    return fmt, path, "*" + ("." + fmt if fmt == "parquet" else "")
 
 
 # Options shared by the CSV reader and writer: header line, doubled quotes as

@@ -42,6 +42,20 @@ RAW_CATALOG_DDL = (
 RAW_RATINGS_DDL = "userId BIGINT, movieId BIGINT, rating FLOAT, timestamp BIGINT"
 
 
+# Raw forms of every input, as delivered.
+RAW_DDL = {
+    CATALOG: RAW_CATALOG_DDL,
+    RATINGS: RAW_RATINGS_DDL,
+    CREDITS: "casts STRING, crew STRING, id BIGINT",
+    KEYWORDS: "id BIGINT, keywords STRING",
+    LINKS: "movieId BIGINT, imdbId BIGINT, tmdbId BIGINT",
+}
+
+
+def raw_schema(name: str) -> StructType:
+    return StructType.fromDDL(RAW_DDL[name])
+
+
 def declared_schema(name: str) -> StructType:
     return StructType.fromDDL(DECLARED_DDL[name])
 
