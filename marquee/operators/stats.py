@@ -304,10 +304,10 @@ def histogram(df: DataFrame, cols: Sequence[str] = HISTOGRAM_COLUMNS, bins: int
         values.unpersist()
 
 
-def density(df: DataFrame, col: str = "runtime", points: int = 200) -> DataFrame:
+def density(df: DataFrame, col: str = "runtime", points: int = 200, bandwidth: float | None = None) -> DataFrame:
     """Gaussian kernel density over an even grid from min to max.
 
-    Bandwidth is Scott's rule, s * n^(-1/5).  Values are first counted per
+    Bandwidth is ``bandwidth`` when given, else Scott's rule, s * n^(-1/5).  Values are first counted per
     distinct value (combined map-side); each distinct value then emits its
     weighted kernel term for every grid point and the terms are summed per
     point, again combined map-side, so the shuffle carries at most ``points``
@@ -332,7 +332,7 @@ def density(df: DataFrame, col: str = "runtime", points: int = 200) -> DataFrame
         s = math.sqrt(ss / (n - 1))
         if s == 0:
             return empty
-        h = s * n ** (-1 / 5)
+        h = bandwidth if bandwidth is not None else s * n ** (-1 / 5)
         norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
         grid = distinct.select("v", "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
         x = F.lit(lo) + F.col("i") * F.lit(hi - lo) / F.lit(points - 1)

@@ -40,10 +40,14 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_csv(spark, csv_input_path(root, name), raw_schema(name), multiline=name in _MULTILINE_INPUTS)
 
 
-def csv_table_options(name: str) -> dict[str, str]:
-    """Reader options for an input stored as CSV, for table definitions."""
+def csv_table_options(name: str, quoted: bool = True) -> dict[str, str]:
+    """Reader options for an input stored as CSV, for table definitions.
+    ``quoted=False`` ignores quotes, as plain delimited text tables do, so a
+    comma inside a quoted cell splits it."""
     opts = {k: v for k, v in _CSV_OPTIONS.items()}
-    opts["multiLine"] = str(name in _MULTILINE_INPUTS).lower()
+    opts["multiLine"] = str(name in _MULTILINE_INPUTS and quoted).lower()
+    if not quoted:
+        opts["quote"] = ""
     opts["nullValue"] = _NULL_MARKER
     opts["emptyValue"] = ""
     return opts

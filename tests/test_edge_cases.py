@@ -185,3 +185,33 @@ def test_skew_safe_join_equals_plain_join(spark):
         got = skew_safe_join(fact, dim, "k", "dk", how)
         want = fact.join(dim, fact["k"] == dim["dk"], how)
         assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*fact.columns, *dim.columns).collect()))
+
+
+def test_denormalize_through_links(spark):
+    from marquee.operators.joins import WAREHOUSE_CATALOG_COLUMNS, denormalize
+
+    cols = ", ".join(f"{c} string" for c in WAREHOUSE_CATALOG_COLUMNS if c != "id")
+    catalog = spark.createDataFrame([tuple([None] * 13) + (100,), tuple([None] * 13) + (200,)], f"{cols}, id bigint")
+    catalog = catalog.select(*WAREHOUSE_CATALOG_COLUMNS)
+    ratings = spark.createDataFrame([(1, 4.0, 10), (2, 3.0, 11), (3, 5.0, 12)], "movieId bigint, rating float, timestamp bigint")
+    credits = spark.createDataFrame([("c", "w", 100), ("c2", "w2", 200)], "casts string, crew string, id bigint")
+    links = spark.createDataFrame([(1, 11, 100), (2, 22, None), (3, 33, 200)], "movieId bigint, imdbId bigint, tmdbId bigint")
+    got = sorted((r["id"], r["rating"]) for r in denormalize(catalog, ratings, credits, links).collect())
+    assert got == [(100, 4.0), (200, 5.0)]
+    assert denormalize(catalog, ratings, credits).count() == 0
+
+
+def test_unquoted_registration_splits_quoted_commas(spark, scratch):
+    from marquee.plans.warehouse import register_inputs
+    from marquee.sources.schemas import INPUTS, raw_schema
+
+    # Made-up inputs: one keyword cell holds a comma inside quotes.
+    root = scratch + "/unquoted"
+    for name in INPUTS:
+        rows = [(1, "[{'id': 1, 'name': 'a, b'}]")] if name == "keywords" else []
+        df = spark.createDataFrame(rows, raw_schema(name))
+        write_csv(df, f"{root}/{name}.csv", mode="overwrite")
+    register_inputs(spark, root, "quoted_db")
+    register_inputs(spark, root, "unquoted_db", quoted=False)
+    assert spark.table("quoted_db.keywords").first()["keywords"] == "[{'id': 1, 'name': 'a, b'}]"
+    assert spark.table("unquoted_db.keywords").first()["keywords"] != "[{'id': 1, 'name': 'a, b'}]"
