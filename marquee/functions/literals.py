@@ -50,12 +50,22 @@ _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 _JSON_OPTIONS = {"allowBackslashEscapingAnyCharacter": "true"}
 
 
+# Any token that needs a rewrite; cells without one skip the rewrites.
+_NEEDS_REPAIR = r"None|True|False|\\x"
+
+
 def repair_literal(c: Column | str) -> Column:
-    """Rewrite Python-only tokens of a literal cell so that it reads as JSON."""
-    out = F.col(c) if isinstance(c, str) else c
+    """Rewrite Python-only tokens of a literal cell so that it reads as JSON.
+
+    The rewrites run only on cells that contain one of the tokens at all, so
+    the common cell costs one quick scan instead of four regex passes.
+    """
+    cell = F.col(c) if isinstance(c, str) else c
+    out = cell
     for word, json_word in _WORDS.items():
         out = F.regexp_replace(out, _word_pattern(word), "$1" + json_word)
-    return F.regexp_replace(out, _HEX_ESCAPE, r"$1\\u00$2")
+    out = F.regexp_replace(out, _HEX_ESCAPE, r"$1\\u00$2")
+    return F.when(cell.rlike(_NEEDS_REPAIR), out).otherwise(cell)
 
 
 def parse_literal(c: Column | str, schema: DataType | str, repair: bool = True) -> Column:
