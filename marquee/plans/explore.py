@@ -9,6 +9,7 @@ report with its table name and row count.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from marquee.plans import catalog as cat
 from marquee.plans.catalog_reports import CORRELATION_COLUMNS, INVENTORY_NAMES
 from marquee.sources.files import read_input
 from marquee.sources.schemas import CATALOG, CREDITS, KEYWORDS, LINKS, RATINGS
-from marquee.sources.tables import save_table
+from marquee.sources.tables import ensure_database, save_table
 
 
 def _missing(spark: SparkSession, root: str, filtered: DataFrame) -> DataFrame:
@@ -39,7 +40,9 @@ def _correlations(catalog: DataFrame) -> DataFrame:
     return stats.correlation_matrix(measures, CORRELATION_COLUMNS)
 
 
-def explore_catalog_report(spark: SparkSession, root: str, database: str = "movies") -> DataFrame:
+def explore_catalog_report(
+    spark: SparkSession, root: str, database: str = "movies", parallel_reports: int = 4
+) -> DataFrame:
     """Inventory, missing values, duplicates, cleaning audit, summaries,
     distributions, correlations and ranked reports, stored as tables."""
     raw = cat.raw_catalog(spark, root)
@@ -70,11 +73,17 @@ def explore_catalog_report(spark: SparkSession, root: str, database: str = "movi
             "titles_per_collection": lambda: reports.titles_per_collection(prepared),
             "genre_frequency": lambda: reports.genre_frequency(prepared),
         }
-        done = []
-        for name, build in steps.items():
+        ensure_database(spark, database, make_current=False)
+
+        def run(name: str) -> tuple[str, str, int]:
             table = f"report_{name}"
-            stored = save_table(build(), database, table)
-            done.append((name, f"{database}.{table}", stored.count()))
+            stored = save_table(steps[name](), database, table)
+            return name, f"{database}.{table}", stored.count()
+
+        # The reports are independent; submitting them from a few threads lets
+        # the scheduler run small report jobs side by side.
+        with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
+            done = list(pool.map(run, steps))
         return spark.createDataFrame(done, "report string, table_name string, rows bigint")
     finally:
         prepared.unpersist()
