@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marquee.operators import joins, ratings
 from marquee.plans import catalog as cat
 from marquee.sources.files import read_input
-from marquee.sources.schemas import CATALOG, RATINGS
+from marquee.sources.schemas import CATALOG, LINKS, RATINGS
 
 DIGITS = 9
 
@@ -59,6 +59,12 @@ def genre_rating_stats(spark: SparkSession, root: str) -> DataFrame:
     return joins.genre_rating_stats(_ratings(spark, root), cat.catalog_for_reports(spark, root))
 
 
+def rating_id_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings and titles that meet the catalog directly by id and through the
+    links id map, to tell which id system the ratings use."""
+    return joins.rating_id_coverage(_ratings(spark, root), read_input(spark, root, CATALOG), read_input(spark, root, LINKS))
+
+
 def rating_vote_agreement(spark: SparkSession, root: str) -> DataFrame:
     stats = ratings.movie_rating_stats(_ratings(spark, root))
     out = joins.rating_vote_agreement(stats, cat.catalog_for_reports(spark, root))
@@ -149,3 +155,17 @@ SELECT count(*) AS titles,
        THEN round(covar_samp(va, mr) / (stddev_samp(va) * stddev_samp(mr)), 9) END AS r
 FROM p
 """
+
+RATING_ID_COVERAGE_SQL = f"""
+WITH t AS (SELECT movieId, count(*) AS n FROM ratings GROUP BY movieId),
+ids AS (SELECT DISTINCT {_WHOLE.format(c='id')} AS cat FROM movies_metadata),
+direct AS (SELECT movieId, n, movieId IN (SELECT cat FROM ids WHERE cat IS NOT NULL) AS hit FROM t),
+through AS (
+  SELECT t.movieId, t.n, bool_or(l.tmdbId IN (SELECT cat FROM ids WHERE cat IS NOT NULL)) AS hit
+  FROM t LEFT JOIN links l ON t.movieId = l.movieId AND l.tmdbId IS NOT NULL GROUP BY t.movieId, t.n)
+SELECT 'direct' AS id_system, CAST(coalesce(sum(n) FILTER (WHERE hit), 0) AS BIGINT) AS ratings_matched,
+  count(*) FILTER (WHERE hit) AS titles_matched, CAST(coalesce(sum(n), 0) AS BIGINT) AS ratings FROM direct
+UNION ALL
+SELECT 'via_links', CAST(coalesce(sum(n) FILTER (WHERE hit), 0) AS BIGINT), count(*) FILTER (WHERE hit),
+  CAST(coalesce(sum(n), 0) AS BIGINT) FROM through
+"""

@@ -12,7 +12,7 @@ from tests.sql_check import assert_same
 JOBS = [
     "repeated_ratings", "latest_rating_per_pair", "rating_value_histogram", "ratings_per_year",
     "movie_rating_stats", "user_activity_stats", "top_rated_movies", "dangling_ratings",
-    "ratings_with_titles", "genre_rating_stats", "rating_vote_agreement",
+    "ratings_with_titles", "genre_rating_stats", "rating_vote_agreement", "rating_id_coverage",
 ]
 
 
