@@ -215,3 +215,39 @@ def test_unquoted_registration_splits_quoted_commas(spark, scratch):
     register_inputs(spark, root, "unquoted_db", quoted=False)
     assert spark.table("quoted_db.keywords").first()["keywords"] == "[{'id': 1, 'name': 'a, b'}]"
     assert spark.table("unquoted_db.keywords").first()["keywords"] != "[{'id': 1, 'name': 'a, b'}]"
+
+
+def test_literal_parser_round_trips_python_repr(spark):
+    import ast
+    import random
+
+    from marquee.functions.literals import list_of
+
+    rng = random.Random(11)
+    alphabet = ["a", "Z", " ", "'", '"', ",", ":", "{", "}", "[", "]", "é", "日", "\xa0", "None", "True", "\\"]
+
+    def text():
+        return "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12)))
+
+    def value():
+        return rng.choice([None, True, False, rng.randint(-5, 10**6), text(), text()])
+
+    # Made-up nested cells in the shape the catalog uses: lists of small records.
+    cells = []
+    for _ in range(400):
+        items = [{"id": value(), "name": value()} for _ in range(rng.randint(0, 4))]
+        cells.append(repr(items))
+    df = spark.createDataFrame([(c,) for c in cells], "s string")
+    got = [r["v"] for r in df.select(parse_list("s", list_of("id", "name")).alias("v")).collect()]
+
+    def as_text(v):
+        if v is None:
+            return None
+        if isinstance(v, bool):
+            return "true" if v else "false"
+        return str(v)
+
+    for cell, parsed in zip(cells, got):
+        want = [(as_text(d["id"]), as_text(d["name"])) for d in ast.literal_eval(cell)]
+        assert parsed is not None, cell
+        assert [(e["id"], e["name"]) for e in parsed] == want, cell
