@@ -37,6 +37,14 @@ def _bucketed(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     return df.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
 
+def _latest_by_bucket(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int) -> DataFrame:
+    """Latest row per key of rows that carry their ``bucket``, in one shuffle:
+    rows are spread by bucket, and grouping by (bucket, key) needs no second
+    exchange, so each bucket ends in one task and one file."""
+    spread = df.repartition(partitions, "bucket")
+    return latest_per_key(spread, ["bucket", *keys], order)
+
+
 def _meta_path(path: str) -> str:
     return path.rstrip("/") + "/_buckets"
 
@@ -71,8 +79,8 @@ def create(
     spark = rows.sparkSession
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    latest = _bucketed(latest_per_key(rows, keys, order), keys, buckets)
-    latest.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    latest = _latest_by_bucket(_bucketed(rows, keys, buckets), keys, order, buckets)
+    latest.write.mode("overwrite").partitionBy("bucket").parquet(path)
     meta = [(buckets, latest.schema.json())]
     spark.createDataFrame(meta, "buckets int, schema string").coalesce(1).write.mode("overwrite").json(_meta_path(path))
 
@@ -85,14 +93,14 @@ def merge(updates: DataFrame, path: str, keys: Sequence[str] = KEYS, order: Sequ
     spark = updates.sparkSession
     checkpoint_root(spark)
     buckets = bucket_count(spark, path)
-    latest = _bucketed(latest_per_key(updates, keys, order), keys, buckets).persist(StorageLevel.MEMORY_AND_DISK)
+    latest = _bucketed(updates, keys, buckets).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = sorted(r["bucket"] for r in latest.select("bucket").distinct().collect())
         if not touched:
             return 0
         stored = _stored(spark, path).where(F.col("bucket").isin(touched))
-        merged = latest_per_key(stored.drop("bucket").unionByName(latest.drop("bucket")), keys, order)
-        merged = _bucketed(merged, keys, buckets).repartition(len(touched), "bucket").checkpoint(eager=True)
+        both = stored.unionByName(latest.select(*stored.columns))
+        merged = _latest_by_bucket(both, keys, order, len(touched)).checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
