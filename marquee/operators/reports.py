@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.literals import COMPANIES, COUNTRIES, GENRES, joined_names, parse_list, parse_map
+from marquee.functions.literals import COMPANIES, COUNTRIES, GENRES, parse_list, parse_map
 from marquee.functions.money import money_label
 from marquee.functions.values import release_year, whole_number
 from marquee.operators.cleaning import with_profit
@@ -167,7 +167,3 @@ def yearly_money_totals(catalog: DataFrame) -> DataFrame:
 def with_row_rank(top: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Number the rows of an already limited result 1..k in ``order``."""
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)))
-
-
-def names_of(items_col: str, schema) -> Column:
-    return joined_names(parse_list(items_col, schema))

@@ -53,3 +53,16 @@ def test_merge_replays_are_no_ops(spark, scratch, root):
     first = sorted(rows_of(current.read(spark, path))[1])
     current.merge(batch, path)
     assert sorted(rows_of(current.read(spark, path))[1]) == first
+
+
+def test_registered_tables_have_declared_types(spark, root):
+    from marquee.sources.schemas import INPUTS, declared_schema
+    from marquee.sources.tables import load_ratings
+
+    wh.register_inputs(spark, root)
+    for name in INPUTS:
+        got = [(f.name, f.dataType) for f in spark.table(f"movies.{name}").schema.fields]
+        assert got == [(f.name, f.dataType) for f in declared_schema(name).fields]
+    rated = load_ratings(spark, "movies.ratings")
+    assert rated.where(F.col("rating").isNull() | F.isnan("rating")).count() == 0
+    assert "IsNotNull(rating)" in rated._jdf.queryExecution().executedPlan().toString()
