@@ -79,6 +79,7 @@ def order_statistics(
     bounds: Mapping[str, tuple[int, float | None, float | None]],
     buckets: int = 4096,
     collect_below: int = 50_000,
+    stuck_limit: int = 1_000_000,
 ) -> dict[tuple[str, int], float]:
     """Exact k-th smallest values (1-based ranks) of ``column_name, value`` rows.
 
@@ -99,7 +100,13 @@ def order_statistics(
     result: dict[tuple[str, int], float] = {}
     while state:
         intervals = sorted({(c, s[0], s[1]) for (c, _), s in state.items()})
-        small = [iv for iv in intervals if iv[1] == iv[2] or _inside(state, iv) <= collect_below]
+        small = [
+            iv
+            for iv in intervals
+            if iv[1] == iv[2]
+            or _inside(state, iv) <= collect_below
+            or ((iv[2] - iv[1]) / buckets == 0 and _within(_inside(state, iv), stuck_limit, iv))
+        ]
         for c, lo, hi in small:
             if lo == hi:
                 for key in [k for k, s in state.items() if k[0] == c and s[0] == lo and s[1] == hi]:
@@ -146,6 +153,12 @@ def order_statistics(
             below = s[2]
             for _, n, blo, bhi in sorted(per_iv[ids[iv]]):
                 if below + n >= key[1]:
+                    if [blo, bhi, below, n] == s:
+                        # No progress: the range is too narrow to split in
+                        # floating point.  Fetch it if small enough.
+                        if n > stuck_limit:
+                            raise ValueError(f"cannot narrow {n} values of {key[0]} in [{blo}, {bhi}]")
+                        collect_below = max(collect_below, n)
                     state[key] = [blo, bhi, below, n]
                     break
                 below += n
@@ -156,6 +169,13 @@ def _inside(state, iv) -> int:
     return max(s[3] for k, s in state.items() if (k[0], s[0], s[1]) == iv)
 
 
+def _within(n: int, limit: int, iv) -> bool:
+    """True when an interval too narrow to split may be fetched; raise if not."""
+    if n > limit:
+        raise ValueError(f"cannot narrow {n} values of {iv[0]} in [{iv[1]}, {iv[2]}]")
+    return True
+
+
 def _exact_rank(n: int, q_num: int, q_den: int) -> int:
     """Smallest rank r with r/n >= q, for q = q_num/q_den."""
     return max(1, (n * q_num + q_den - 1) // q_den)

@@ -251,3 +251,33 @@ def test_literal_parser_round_trips_python_repr(spark):
         want = [(as_text(d["id"]), as_text(d["name"])) for d in ast.literal_eval(cell)]
         assert parsed is not None, cell
         assert [(e["id"], e["name"]) for e in parsed] == want, cell
+
+
+def test_bucket_refinement_finds_exact_ranks(spark):
+    from marquee.operators.stats import _basic_bounds, _long_values, order_statistics
+
+    rng = np.random.default_rng(5)
+    budget = np.concatenate([rng.lognormal(12, 4, 3000), np.full(700, 5e6), [0.0, -1e9, 3e15]])
+    runtime = np.concatenate([rng.integers(0, 200, 2500).astype(float), [1e-300, 7.5]])
+    rows = [(float(b), float(runtime[i]) if i < len(runtime) else None) for i, b in enumerate(budget)]
+    df = spark.createDataFrame(rows, "budget double, runtime double")
+    values = _long_values(df, ["budget", "runtime"])
+    bounds = _basic_bounds(values)
+    targets = {"budget": [1, 2, 700, 1851, 3000, len(budget)], "runtime": [1, 626, 1251, 1877, len(runtime)]}
+    # A tiny fetch threshold and few buckets force several refinement passes.
+    got = order_statistics(values, targets, bounds, buckets=8, collect_below=5)
+    sb, sr = np.sort(budget), np.sort(runtime)
+    for r in targets["budget"]:
+        assert got[("budget", r)] == sb[r - 1]
+    for r in targets["runtime"]:
+        assert got[("runtime", r)] == sr[r - 1]
+
+
+def test_refinement_handles_ranges_too_narrow_to_split(spark):
+    from marquee.operators.stats import _basic_bounds, _long_values, order_statistics
+
+    tiny = [5e-324 * k for k in range(1, 40)]
+    df = spark.createDataFrame([(v,) for v in tiny], "runtime double")
+    values = _long_values(df, ["runtime"])
+    got = order_statistics(values, {"runtime": [1, 20, 39]}, _basic_bounds(values), buckets=8, collect_below=2)
+    assert [got[("runtime", r)] for r in (1, 20, 39)] == [tiny[0], tiny[19], tiny[38]]
