@@ -389,7 +389,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             for j, b in enumerate(cols):
                 lo, hi = min(i, j), max(i, j)
                 sxx, syy, sxy = F.col(f"s{i}_{i}"), F.col(f"s{j}_{j}"), F.col(f"s{lo}_{hi}")
-                r = F.when((F.lit(n) >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+                r = F.when((F.lit(n) >= 2) & (sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy)))
                 entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r")))
         return sums.select(F.explode(F.array(*entries)).alias("e")).select("e.a", "e.b", "e.r")
     finally:
