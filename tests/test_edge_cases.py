@@ -281,3 +281,20 @@ def test_refinement_handles_ranges_too_narrow_to_split(spark):
     values = _long_values(df, ["runtime"])
     got = order_statistics(values, {"runtime": [1, 20, 39]}, _basic_bounds(values), buckets=8, collect_below=2)
     assert [got[("runtime", r)] for r in (1, 20, 39)] == [tiny[0], tiny[19], tiny[38]]
+
+
+def test_csv_reader_multiple_files_short_rows_and_quotes(spark, scratch):
+    import os
+
+    # Made-up CSV files: each has a header; one field holds a comma, a doubled
+    # quote and a line break; one row is short.
+    folder = os.path.join(scratch, "csv-two-files")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write('id,text,n\n1,"a, ""b""\nc",5\n2,short\n')
+    with open(os.path.join(folder, "b.csv"), "w") as f:
+        f.write("id,text,n\n3,plain,7\n")
+    rows = sorted(tuple(r) for r in read_csv(spark, folder, schema="id int, text string, n int").collect())
+    assert rows == [(1, 'a, "b"\nc', 5), (2, "short", None), (3, "plain", 7)]
+    inferred = read_csv(spark, folder)
+    assert dict(inferred.dtypes)["id"] == "int" and inferred.count() == 3
