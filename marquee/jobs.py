@@ -31,6 +31,7 @@ JOBS: dict[str, Job] = {
         "repeated_ratings", "latest_rating_per_pair", "rating_value_histogram", "ratings_per_year",
         "movie_rating_stats", "user_activity_stats", "top_rated_movies", "dangling_ratings",
         "ratings_with_titles", "genre_rating_stats", "rating_vote_agreement", "rating_id_coverage",
+        "user_genre_affinity",
     ]),
     **_public(warehouse, ["register_source_tables", "build_warehouse", "ingest_ratings", "csv_round_trip", "upsert_ratings"]),
     **_public(recommender, [

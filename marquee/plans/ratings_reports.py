@@ -65,6 +65,12 @@ def rating_id_coverage(spark: SparkSession, root: str) -> DataFrame:
     return joins.rating_id_coverage(_ratings(spark, root), read_input(spark, root, CATALOG), read_input(spark, root, LINKS))
 
 
+def user_genre_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's rating entries, share and mean rating per genre."""
+    out = joins.user_genre_affinity(_ratings(spark, root), cat.catalog_for_reports(spark, root))
+    return out.withColumn("share", F.round("share", DIGITS))
+
+
 def rating_vote_agreement(spark: SparkSession, root: str) -> DataFrame:
     stats = ratings.movie_rating_stats(_ratings(spark, root))
     out = joins.rating_vote_agreement(stats, cat.catalog_for_reports(spark, root))
@@ -169,3 +175,13 @@ UNION ALL
 SELECT 'via_links', CAST(coalesce(sum(n) FILTER (WHERE hit), 0) AS BIGINT), count(*) FILTER (WHERE hit),
   CAST(coalesce(sum(n), 0) AS BIGINT) FROM through
 """
+
+USER_GENRE_AFFINITY_SQL = f"""
+WITH {_USABLE}, {_CATALOG}, {_KEYED},
+g AS (SELECT mid, unnest({cat.sql_literal_list('genres', ('id', 'name'))}).name AS genre FROM keyed),
+e AS (SELECT r.userId, g.genre, CAST(r.rating AS DOUBLE) AS rating FROM usable r JOIN g ON r.movieId = g.mid),
+pg AS (SELECT userId, genre, count(*) AS ratings, sum(rating) AS total FROM e GROUP BY userId, genre),
+pu AS (SELECT userId, sum(ratings) AS n FROM pg GROUP BY userId)
+SELECT pg.userId, pg.genre, pg.ratings, round(pg.ratings / pu.n, 9) AS share, pg.total / pg.ratings AS mean_rating
+FROM pg JOIN pu USING (userId)
+"""
