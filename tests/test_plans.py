@@ -7,6 +7,7 @@ import os
 import pytest
 
 from marquee.plans import catalog_reports as cr
+from marquee.plans import credits_reports as people
 from marquee.plans import ratings_reports as rr
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -19,6 +20,8 @@ JOBS = [
     (cr, "biggest_losses"), (cr, "money_labels"), (cr, "yearly_money_totals"), (cr, "titles_without_credits"),
     (rr, "repeated_ratings"), (rr, "latest_rating_per_pair"), (rr, "movie_rating_stats"), (rr, "top_rated_movies"),
     (rr, "dangling_ratings"), (rr, "ratings_with_titles"), (rr, "genre_rating_stats"), (rr, "rating_vote_agreement"),
+    (rr, "rating_id_coverage"), (rr, "user_genre_affinity"), (people, "title_keywords"),
+    (people, "director_rating_stats"), (people, "cast_title_counts"),
 ]
 
 TOP_K = {"most_voted", "top_by_budget", "top_by_revenue", "biggest_losses", "titles_per_collection", "top_rated_movies"}
