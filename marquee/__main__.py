@@ -21,7 +21,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"marquee-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"marquee-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = JOBS[args.job](spark, args.root)
     if args.output:
         result.write.mode("overwrite").option("compression", "zstd").parquet(args.output)
