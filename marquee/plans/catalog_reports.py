@@ -90,12 +90,10 @@ def runtime_density(spark: SparkSession, root: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson r among the six measures and profit over titles complete in
+    all of them (profit is never NULL, so completeness rests on the six)."""
     measures = cleaning.with_profit(_catalog(spark, root))
-    # Completeness is decided by the six source measures; profit is never NULL.
-    complete = measures
-    for c in CORRELATION_COLUMNS[:-1]:
-        complete = complete.where(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")))
-    out = stats.correlation_matrix(complete, CORRELATION_COLUMNS)
+    out = stats.correlation_matrix(measures, CORRELATION_COLUMNS)
     return out.select("a", "b", F.round("r", DIGITS).alias("r"))
 
 
