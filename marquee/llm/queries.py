@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.llm import mixing, quality, sharding
+from marquee.llm import jaccard, mixing, quality, sharding
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -24,3 +24,8 @@ def jump_hash_shards(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that the training mix takes from every document."""
     return mixing.mix_sources(read(spark, root, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 per cent of their four-word shingles."""
+    return jaccard.near_copies(read(spark, root, "documents"), width=4, percent=85)
