@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.sources.checkpoints import checkpoint_root
+from marquee.llm.storage import saved
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -17,7 +17,6 @@ def connected(links: DataFrame) -> DataFrame:
     ones.  A star of any size shrinks to one row per node, and the number of
     rounds grows with the logarithm of the longest way.
     """
-    checkpoint_root(links.sparkSession)
 
     def reduced(pairs: DataFrame) -> DataFrame:
         return pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -33,10 +32,10 @@ def connected(links: DataFrame) -> DataFrame:
     def state(pairs: DataFrame) -> tuple:
         return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
 
-    pairs = reduced(links).checkpoint()
+    pairs = saved(reduced(links))
     seen = state(pairs)
     while seen[0]:
-        pairs = stars(stars(pairs, True), False).checkpoint()
+        pairs = saved(stars(stars(pairs, True), False))
         now = state(pairs)
         if now == seen:
             break

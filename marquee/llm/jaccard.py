@@ -8,6 +8,9 @@ one for each class, and pairs of shingles within a class become the keys.  Rare
 shingles stay keys on their own.  Each extra shingle that a class adds to the
 prefix costs one more difference to destroy, so no similar pair is lost.
 
+Sets that share keys by chance are told apart by parity bits: each shingle flips
+one bit, so two sets differ in at least as many shingles as in bits.
+
 Every set that shares a key is first compared with one set of that key only.
 Links found so far join sets to groups, and just the keys that still hold more
 than one group give further pairs.  Large groups of near copies thus cost one
@@ -25,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected
+from marquee.llm.storage import saved
 from marquee.llm.text import lists, mix, slices, span_hashes
-from marquee.sources.checkpoints import checkpoint_root
 
 #: Bits of a bitmap that tasks look hashes up in; 2 MB at any size of the data.
 BITMAP_BITS = 1 << 24
@@ -82,19 +85,36 @@ def _size_classes(n: int, percent: int) -> set[int]:
     return {n.bit_length() - 1, (100 * n // percent).bit_length() - 1}
 
 
+def parity_bits(found: np.ndarray) -> np.ndarray:
+    """Bits that the shingles of a set flip, packed; about one bit for each shingle or two."""
+    size = 1 << max(6, len(found).bit_length() - 1)
+    flips = np.bincount((found >> np.uint64(20)).astype(np.int64) & (size - 1), minlength=size)
+    return np.packbits(flips & 1)
+
+
+def fewest_differences(a: np.ndarray, b: np.ndarray) -> int:
+    """A lower bound of the shingles that only one of two sets has, from their parity bits."""
+    if len(a) < len(b):
+        a, b = b, a
+    while len(a) > len(b):
+        a = a[: len(a) // 2] ^ a[len(a) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def _measure(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys, sums, prefixes = [], [], [], [np.zeros(0, np.uint64)]
+        sizes, keys, sums, parities, prefixes = [], [], [], [], [np.zeros(0, np.uint64)]
         for found in shingle_sets(batch.column("text"), width):
             n = len(found)
             sizes.append(n)
             keys.append(_name(found))
             sums.append(found.sum().view(np.int64))
+            parities.append(parity_bits(found).tobytes())
             prefixes.append(found[: _allowed(n, percent) + 1 + max(_classes(c, percent) for c in _size_classes(n, percent))] if n else found)
         bounds = np.cumsum([len(x) for x in prefixes])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sums, pa.int64()), lists(np.concatenate(prefixes).view(np.int64), bounds, pa.int64())],
-            ["doc_id", "n", "set_key", "total", "prefix"],
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sums, pa.int64()), pa.array(parities, pa.binary()), lists(np.concatenate(prefixes).view(np.int64), bounds, pa.int64())],
+            ["doc_id", "n", "set_key", "total", "parity", "prefix"],
         )
 
 
@@ -156,7 +176,15 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, frequent_from: int = 100) -> DataFrame:
+def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        n, m = (batch.column(c).to_numpy() for c in ("left_n", "right_n"))
+        differ = [fewest_differences(np.frombuffer(a.as_buffer(), np.uint8), np.frombuffer(b.as_buffer(), np.uint8)) for a, b in zip(batch.column("left_parity"), batch.column("right_parity"))]
+        both = (n + m - np.array(differ, np.int64)) // 2
+        yield batch.select(["a", "b"]).filter(pa.array(100 * both >= percent * (n + m - both)))
+
+
+def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, frequent_from: int = 10) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
 
     A text's set holds its different runs of ``width`` words, capitals A-Z as
@@ -166,44 +194,41 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, frequent_fro
     texts without words have no shingles and link with nothing.
     ``frequent_from``: sets that make a shingle frequent; it moves work, not results.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = docs.mapInArrow(partial(_measure, width=width, percent=percent), "doc_id long, n long, set_key binary, total long, prefix array<long>")
-    rows = rows.withColumn("id", F.monotonically_increasing_id()).checkpoint()
-    # One set for all texts that have it; sets under six shingles have no similar set but themselves.
-    sets = rows.where("n > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("total").alias("total"), F.first("prefix").alias("prefix"))
+    rows = docs.mapInArrow(partial(_measure, width=width, percent=percent), "doc_id long, n long, set_key binary, total long, parity binary, prefix array<long>")
+    rows = saved(rows.withColumn("id", F.monotonically_increasing_id()))
+    # One set for all texts that have it.
+    first = rows.where("n > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.min("doc_id").alias("least"))
+    sets = saved(first.join(rows.drop("doc_id", "set_key"), "id"))
 
     plain = F.slice("prefix", 1, (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int"))
     counts = sets.select(F.explode(plain).alias("shingle")).groupBy("shingle").count().where(F.col("count") >= frequent_from)
     keys = sets.select("id", "n", "prefix").mapInArrow(partial(_keys, bits=bitmap(counts, "shingle"), percent=percent), "key long, id long, n long")
-    hubs = keys.groupBy("key").agg(F.count("*").alias("held"), F.min("id").alias("hub"), F.min_by("n", "id").alias("hub_n")).where("held > 1").drop("held")
-    shared = keys.join(hubs, "key").checkpoint()
-
-    fits = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent
-    pairs = shared.where((F.col("id") != F.col("hub")) & fits(F.col("n"), F.col("hub_n"))).select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    members = shared.select("id").distinct().join(sets.select("id", "set_key", "total"), "id").checkpoint()
-    whole = (
-        docs.mapInArrow(partial(_sets_of, width=width, bits=bitmap(members, "total")), "set_key binary, shingles array<long>")
-        .join(members, "set_key").groupBy("id").agg(F.first("shingles").alias("shingles")).checkpoint()
-    )
+    hubs = keys.groupBy("key").agg(F.count("*").alias("held"), F.min("id").alias("hub")).where("held > 1").drop("held")
+    shared = saved(keys.join(hubs, "key"))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        left, right = whole.select(F.col("id").alias("a"), F.col("shingles").alias("left_set")), whole.select(F.col("id").alias("b"), F.col("shingles").alias("right_set"))
-        return pairs.join(left, "a").join(right, "b").select("a", "b", "left_set", "right_set").mapInArrow(partial(_similar, percent=percent), "a long, b long").checkpoint()
-
+        """The pairs that are similar: by sizes and parity bits, then by whole sets."""
+        sides = [sets.select(F.col("id").alias(name), F.col("n").alias(f"{side}_n"), F.col("parity").alias(f"{side}_parity")) for name, side in (("a", "left"), ("b", "right"))]
+        fits = F.least("left_n", "right_n") * 100 >= F.greatest("left_n", "right_n") * percent
+        pairs = saved(pairs.join(sides[0], "a").join(sides[1], "b").where(fits).mapInArrow(partial(_possible, percent=percent), "a long, b long"))
+        members = saved(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().join(sets.select("id", "set_key", "total"), "id"))
+        whole = docs.mapInArrow(partial(_sets_of, width=width, bits=bitmap(members, "total")), "set_key binary, shingles array<long>")
+        whole = saved(whole.join(members, "set_key").dropDuplicates(["id"]).select("id", "shingles"))
+        left, right = whole.toDF("a", "left_set"), whole.toDF("b", "right_set")
+        return saved(pairs.join(left, "a").join(right, "b").mapInArrow(partial(_similar, percent=percent), "a long, b long"))
+
+    pairs = shared.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     links = linked(pairs)
-    groups = connected(links)
-    placed = shared.select("key", "id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    placed = shared.select("key", "id", "n").join(connected(links).withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     open_ = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    placed = placed.join(open_, "key").checkpoint()
+    placed = placed.join(open_, "key")
     other = placed.select("key", *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "root")))
-    more = placed.join(other, "key").where((F.col("root") < F.col("root_2")) & fits(F.col("n"), F.col("n_2"))).select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct()
+    fits = F.least("n", "n_2") * 100 >= F.greatest("n", "n_2") * percent
+    more = placed.join(other, "key").where((F.col("root") < F.col("root_2")) & fits).select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct()
     links = links.union(linked(more.join(pairs, ["a", "b"], "left_anti")))
 
-    groups = connected(links).withColumnRenamed("node", "id")
-    sets = rows.where("n > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.min("doc_id").alias("least"))
-    found = sets.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    found = sets.select("id", "set_key", "least").join(connected(links).withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     least = found.groupBy("root").agg(F.min("least").alias("component_id"))
     found = found.join(least, "root").select("set_key", "component_id")
     return rows.select("doc_id", F.col("n").alias("n_shingles"), "set_key").join(found, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
