@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.llm import jaccard, mixing, quality, sharding
+from marquee.llm import jaccard, lines, mixing, pieces, quality, sharding, toxicity
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -29,3 +31,24 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85 per cent of their four-word shingles."""
     return jaccard.near_copies(read(spark, root, "documents"), width=4, percent=85)
+
+
+def vocabulary(path: str | None = None) -> bytes:
+    """A SentencePiece model file; by default the one in the folder TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document."""
+    return pieces.encode_pieces(read(spark, root, "documents"), vocabulary())
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labels that are not held out."""
+    return toxicity.toxicity(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def documents_without_repeated_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without runs of lines that came up before."""
+    return lines.drop_repeated_runs(read(spark, root, "documents"))
