@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.llm import jaccard, lines, mixing, pieces, quality, sharding, toxicity
+from marquee.llm import html_text, jaccard, lines, mixing, pieces, quality, sharding, toxicity, vectors
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -52,3 +52,13 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_runs(spark: SparkSession, root: str) -> DataFrame:
     """Documents without runs of lines that came up before."""
     return lines.drop_repeated_runs(read(spark, root, "documents"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_text(read(spark, root, "pages"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.93 or more."""
+    return vectors.near_vectors(read(spark, root, "embeddings"))
