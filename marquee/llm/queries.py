@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.llm import html_text, jaccard, lines, mixing, pieces, quality, sharding, toxicity, vectors
+from marquee.llm import html_text, jaccard, lines, mixing, pieces, quality, sharding, substrings, toxicity, vectors
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -62,3 +62,8 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.93 or more."""
     return vectors.near_vectors(read(spark, root, "embeddings"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur twice."""
+    return substrings.remove_repeats(read(spark, root, "documents"), length=200)

@@ -45,11 +45,25 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of ``values[start:end]`` for every span, from prefix sums of a polynomial."""
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """Polynomial sums from which ``span_from_sums`` has the hash of any span."""
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _power(_BASE, len(values)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(values) + 1)[starts] + (ends - starts).astype(np.uint64))
+    return sums
+
+
+def span_from_sums(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(sums))[starts] + (ends - starts).astype(np.uint64))
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of ``values[start:end]`` for every span."""
+    return span_from_sums(prefix_sums(values), starts, ends)
+
+
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    """A random odd number for each byte, to hash bytes by."""
+    return _CODES[data]
 
 
 def totals(flags: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -76,7 +90,7 @@ class Texts:
 
     def word_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of words in which ASCII capitals equal small letters."""
-        return span_hashes(_CODES[LOWER[self.data]], starts, ends)
+        return span_hashes(byte_codes(LOWER[self.data]), starts, ends)
 
 
 def slices(column: pa.Array) -> Iterator[tuple[int, Texts]]:
