@@ -113,8 +113,8 @@ def _measure(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Ite
             prefixes.append(found[: _allowed(n, percent) + 1 + max(_classes(c, percent) for c in _size_classes(n, percent))] if n else found)
         bounds = np.cumsum([len(x) for x in prefixes])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sums, pa.int64()), pa.array(parities, pa.binary()), lists(np.concatenate(prefixes).view(np.int64), bounds, pa.int64())],
-            ["doc_id", "n", "set_key", "total", "parity", "prefix"],
+            [batch.column("id"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sums, pa.int64()), pa.array(parities, pa.binary()), lists(np.concatenate(prefixes).view(np.int64), bounds, pa.int64())],
+            ["id", "doc_id", "n", "set_key", "total", "parity", "prefix"],
         )
 
 
@@ -185,8 +185,27 @@ def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, frequent_from: int = 10) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
+    """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``; see ``grouped``."""
+    return grouped(docs, width, percent, frequent_from).select("doc_id", "n_shingles", "component_id")
 
+
+def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of near copies: that of the smallest ``doc_id``, null first.
+
+    Rows without shingles all stay.  ``docs`` must give its rows in the same
+    partitions each time it is read, as a table does.
+    """
+    row = "_row_of_copies"
+    found = grouped(docs, width, percent).select("id", "doc_id", "root")
+    first = found.groupBy(F.coalesce("root", "id")).agg(F.min(F.struct("doc_id", "id")).alias("first")).select(F.col("first.id").alias(row))
+    return docs.withColumn(row, F.monotonically_increasing_id()).join(first, row, "left_semi").drop(row)
+
+
+def grouped(docs: DataFrame, width: int = 5, percent: int = 80, frequent_from: int = 10) -> DataFrame:
+    """The group of near copies of each row of ``docs``.
+
+    Columns: ``id``, the row's number in ``docs``; ``doc_id``; ``n_shingles``;
+    ``component_id``; ``root``, which names the group and is null without shingles.
     A text's set holds its different runs of ``width`` words, capitals A-Z as
     small letters; a shorter text's whole sequence is its one shingle.  Two texts
     link if they share ``percent`` per cent of their united sets.
@@ -194,9 +213,9 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, frequent_fro
     texts without words have no shingles and link with nothing.
     ``frequent_from``: sets that make a shingle frequent; it moves work, not results.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = docs.mapInArrow(partial(_measure, width=width, percent=percent), "doc_id long, n long, set_key binary, total long, parity binary, prefix array<long>")
-    rows = saved(rows.withColumn("id", F.monotonically_increasing_id()))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.monotonically_increasing_id().alias("id"))
+    rows = docs.mapInArrow(partial(_measure, width=width, percent=percent), "id long, doc_id long, n long, set_key binary, total long, parity binary, prefix array<long>")
+    rows = saved(rows)
     # One set for all texts that have it.
     first = rows.where("n > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.min("doc_id").alias("least"))
     sets = saved(first.join(rows.drop("doc_id", "set_key"), "id"))
@@ -230,5 +249,6 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, frequent_fro
 
     found = sets.select("id", "set_key", "least").join(connected(links).withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     least = found.groupBy("root").agg(F.min("least").alias("component_id"))
-    found = found.join(least, "root").select("set_key", "component_id")
-    return rows.select("doc_id", F.col("n").alias("n_shingles"), "set_key").join(found, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = found.join(least, "root").select("set_key", "component_id", "root")
+    rows = rows.select("id", "doc_id", F.col("n").alias("n_shingles"), "set_key").join(found, "set_key", "left")
+    return rows.select("id", "doc_id", "n_shingles", "root", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -48,11 +48,24 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     return ordered.select("source", "source_size", F.coalesce(F.least(level * F.col("weight"), capped), capped).alias("target"))
 
 
-def mix_sources(
-    docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2, seed: int = 17,
-    quality: Column | None = None,
-) -> DataFrame:
-    """One row per row of ``docs`` with the words that the mix takes from it.
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2, seed: int = 17, quality: Column | None = None) -> DataFrame:
+    """One row per row of ``docs`` with the words that the mix takes from it; see ``passes``."""
+    return passes(docs, weights, share, most, seed, quality).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def mixed(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2, seed: int = 17) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as it is taken.
+
+    ``docs`` must give its rows in the same partitions each time it is read, as a
+    table does.
+    """
+    row = "_row_of_mix"
+    times = passes(docs, weights, share, most, seed).where("taken > 0").select(F.col("place").alias(row), F.explode(F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int"))))
+    return docs.withColumn(row, F.monotonically_increasing_id()).join(times.select(row), row).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
+def passes(docs: DataFrame, weights: tuple[float, ...], share: float, most: int, seed: int, quality: Column | None = None) -> DataFrame:
+    """How often the mix takes each row of ``docs``, which ``place`` numbers.
 
     ``taken`` is a whole number of passes over the document times its ``size`` in
     words, at most ``most`` passes.  Keys depend on ``doc_id``, text and ``seed``
@@ -83,5 +96,5 @@ def mix_sources(
     return (
         rows.withColumn("within", F.sum("size").over(running))
         .join(sums, F.col("s").eqNullSafe(F.col("t")) & (F.col("bin") == F.col("b")))
-        .select("doc_id", "size", "source_size", "target", (F.col("size") * (F.col("passes") + extra.cast("long"))).cast("long").alias("taken"), F.col("s").alias("source"))
+        .select("doc_id", "size", "source_size", "target", (F.col("size") * (F.col("passes") + extra.cast("long"))).cast("long").alias("taken"), F.col("s").alias("source"), "place")
     )

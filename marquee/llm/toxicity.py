@@ -70,8 +70,8 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
 
 
-def train(texts: list[str], toxic: np.ndarray, dim: int = 2, epochs: int = 6, batch: int = 64, rate: float = 0.04, seed: int = 5) -> ToxicityModel:
-    """Fit subword vectors and softmax together with Adam steps over all given texts."""
+def train(texts: list[str], toxic: np.ndarray, dim: int = 2, steps: int = 700, batch: int = 64, rate: float = 0.04, seed: int = 5) -> ToxicityModel:
+    """Fit subword vectors and softmax together: ``steps`` Adam steps or more, in whole passes over the texts."""
     rng = np.random.default_rng(seed)
     ids, shares, bounds = [], [], [0]
     for row, part in slices(pa.array(texts, pa.large_string())):
@@ -94,7 +94,7 @@ def train(texts: list[str], toxic: np.ndarray, dim: int = 2, epochs: int = 6, ba
     parts = [vectors, softmax, bias]
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in parts]
     step = 0
-    for _ in range(epochs):
+    while step < steps:
         order = rng.permutation(len(ids))
         for at in range(0, len(order), batch):
             chosen = order[at : at + batch]
