@@ -26,7 +26,7 @@ from marquee.llm.storage import saved
 from marquee.llm.text import Texts, byte_codes, prefix_sums, slices, span_from_sums
 
 #: Bytes of context that a task sorts at once, unless one anchor has more.
-SORT_BYTES = 16 << 20
+SORT_BYTES = 4 << 20
 
 
 def anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
