@@ -1,20 +1,21 @@
 """Similarity join of documents on word shingles, by token-combination prefixes.
 
-Shingles are ordered by hash.  Two sets of a given similarity miss at most a
-known number of each other's shingles, so a prefix that is longer than this by
-one must share a shingle.  A shingle that many sets have in their prefix is a
-weak key: such shingles are dealt into small classes, the prefix is extended by
-one for each class, and pairs of shingles within a class become the keys.  Rare
-shingles stay keys on their own.  Each extra shingle that a class adds to the
-prefix costs one more difference to destroy, so no similar pair is lost.
+Shingles are ordered, rare ones first.  Two sets of a given similarity miss at most
+a known number of each other's shingles, so a prefix that is longer than this by one
+must share a shingle.  Most sets have enough rare shingles for it, so passages that
+many texts share make no candidates.  Where frequent shingles get into a prefix they
+are weak keys: they are dealt into small classes, the prefix is extended by one for
+each class, and pairs of shingles within a class become the keys.  Rare shingles stay
+keys on their own.  Each extra shingle that a class adds to the prefix costs one more
+difference to destroy, so no similar pair is lost.
 
 Sets that share keys by chance are told apart by parity bits: each shingle flips
 one bit, so two sets differ in at least as many shingles as in bits.
 
-Every set that shares a key is first compared with one set of that key only.
+Every set that shares a key is first compared with two sets of that key only.
 Links found so far join sets to groups, and just the keys that still hold more
-than one group give further pairs.  Large groups of near copies thus cost one
-comparison a member, not one a pair.
+than one group give further pairs.  Large groups of near copies thus cost a few
+comparisons a member, not one a pair.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from marquee.llm.text import lists, mix, slices, span_hashes
 
 #: Bits of a bitmap that tasks look hashes up in; 2 MB at any size of the data.
 BITMAP_BITS = 1 << 24
+#: Sets of one batch that must have a shingle for it to be counted as frequent.
+LOCAL_SETS = 3
 _PAGE = 32768  # bits in a row of Spark's bitmap functions
 
 
@@ -65,11 +68,6 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield span_hashes(words[a:b], np.array([0]), np.array([b - a])) if b > a else all_[:0]
 
 
-def _name(found: np.ndarray) -> bytes:
-    """128 bits that stand for a whole set."""
-    return found.sum().tobytes() + mix(found ^ np.uint64(0x5555)).sum().tobytes()
-
-
 def _allowed(n: int, percent: int) -> int:
     """How many of ``n`` shingles a similar set may lack."""
     return n - -(-percent * n // 100)
@@ -101,69 +99,83 @@ def fewest_differences(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.bitwise_count(a ^ b).sum())
 
 
-def _measure(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _measure(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys, sums, parities, prefixes = [], [], [], [], [np.zeros(0, np.uint64)]
+        sizes, keys, parities, sets = [], [], [], [np.zeros(0, np.uint64)]
         for found in shingle_sets(batch.column("text"), width):
-            n = len(found)
-            sizes.append(n)
+            sizes.append(len(found))
             keys.append(_name(found))
-            sums.append(found.sum().view(np.int64))
             parities.append(parity_bits(found).tobytes())
-            prefixes.append(found[: _allowed(n, percent) + 1 + max(_classes(c, percent) for c in _size_classes(n, percent))] if n else found)
-        bounds = np.cumsum([len(x) for x in prefixes])
+            sets.append(found)
+        # Shingles that several sets of this batch have stand in its first row.
+        different = {key: i for i, key in enumerate(keys, 1)}
+        shared, counts = np.unique(np.concatenate([sets[0], *(sets[i] for i in different.values())]), return_counts=True)
+        several = counts >= LOCAL_SETS
+        bounds = np.append(0, np.full(len(keys), several.sum()))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sums, pa.int64()), pa.array(parities, pa.binary()), lists(np.concatenate(prefixes).view(np.int64), bounds, pa.int64())],
-            ["id", "doc_id", "n", "set_key", "total", "parity", "prefix"],
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(parities, pa.binary()), lists(shared[several].view(np.int64), bounds, pa.int64()), lists(counts[several], bounds, pa.int64())],
+            ["doc_id", "n", "set_key", "parity", "common", "common_in"],
         )
 
 
-def prefix_keys(prefix: np.ndarray, n: int, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """The join keys of a set with ``n`` shingles, of which ``prefix`` holds the first ones."""
+def _name(found: np.ndarray) -> int:
+    """A 64-bit hash that stands for a whole set."""
+    return int(mix(found.sum(keepdims=True) + np.uint64(len(found))).view(np.int64)[0])
+
+
+def prefix_keys(found: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
+    """The join keys of a set of shingles, of which some are frequent."""
+    n = len(found)
     allowed = _allowed(n, percent)
-    if not frequent.any():
-        return prefix[: allowed + 1]
+    ordered = np.concatenate([found[~frequent], found[frequent]])
+    rare = n - int(frequent.sum())
+    if rare > allowed:
+        return ordered[: allowed + 1]
     out = []
     for size_class in _size_classes(n, percent):
-        dealt = (prefix >> np.uint64(24)) % np.uint64(_classes(size_class, percent))
+        classes = np.uint64(_classes(size_class, percent))
+        prefix = ordered[: allowed + 1 + int(classes)]
+        dealt = (prefix[rare:] >> np.uint64(24)) % classes
         cost = np.ones(len(prefix), np.int64)
-        at = np.flatnonzero(frequent)
-        cost[at[np.unique(dealt[at], return_index=True)[1]]] = 0  # the first of each class
+        cost[rare + np.unique(dealt, return_index=True)[1]] = 0  # the first of each class
         end = int(np.searchsorted(np.cumsum(cost), allowed + 1)) + 1
-        out.append(prefix[:end][~frequent[:end]])
-        at = at[at < end]
-        at = at[np.argsort(dealt[at], kind="stable")]
-        for gap in range(1, len(at)):
-            same = dealt[at[gap:]] == dealt[at[:-gap]]
+        out.append(prefix[:rare])
+        weak, dealt = prefix[rare:end], dealt[: max(end - rare, 0)]
+        order = np.argsort(dealt, kind="stable")
+        weak, dealt = weak[order], dealt[order]
+        for gap in range(1, len(weak)):
+            same = dealt[gap:] == dealt[:-gap]
             if not same.any():
                 break
-            out.append(mix(prefix[at[:-gap][same]] * np.uint64(31) + prefix[at[gap:][same]] + np.uint64(size_class)))
+            out.append(mix(weak[:-gap][same] * np.uint64(31) + weak[gap:][same] + np.uint64(size_class)))
     return np.unique(np.concatenate(out))
 
 
-def _keys(batches: Iterator[pa.RecordBatch], bits: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+def _keys(batches: Iterator[pa.RecordBatch], width: int, bits: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values, bounds = batch.column("prefix").flatten().to_numpy(zero_copy_only=False).view(np.uint64), np.append(0, np.cumsum(batch.column("prefix").value_lengths()))
-        frequent, sizes = in_bitmap(bits, values), batch.column("n").to_numpy()
-        found = [prefix_keys(values[a:b], int(n), frequent[a:b], percent) for a, b, n in zip(bounds[:-1], bounds[1:], sizes)]
-        counts = [len(x) for x in found]
-        if found:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(batch.column("id").to_numpy(), counts)), pa.array(np.repeat(sizes, counts))],
-                ["key", "id", "n"],
-            )
+        names, sizes, found = [], [], [np.zeros(0, np.uint64)]
+        for shingles in shingle_sets(batch.column("text"), width):
+            if len(shingles):
+                names.append(_name(shingles))
+                sizes.append(len(shingles))
+                found.append(prefix_keys(shingles, in_bitmap(bits, shingles), percent))
+        counts = [len(x) for x in found[1:]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(np.array(names, np.int64), counts)), pa.array(np.repeat(np.array(sizes, np.int64), counts))],
+            ["key", "id", "n"],
+        )
 
 
 def _sets_of(batches: Iterator[pa.RecordBatch], width: int, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Whole shingle sets of the texts whose sum is in the bitmap."""
+    """Whole shingle sets of the texts whose set's name is in the bitmap."""
     for batch in batches:
-        keys, sets = [], [np.zeros(0, np.uint64)]
+        names, sets = [], [np.zeros(0, np.uint64)]
         for found in shingle_sets(batch.column("text"), width):
-            if len(found) and in_bitmap(bits, found.sum(keepdims=True))[0]:
-                keys.append(_name(found))
+            if len(found) and in_bitmap(bits, np.array([name := _name(found)]))[0]:
+                names.append(name)
                 sets.append(found)
         bounds = np.cumsum([len(x) for x in sets])
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), lists(np.concatenate(sets).view(np.int64), bounds, pa.int64())], ["set_key", "shingles"])
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), lists(np.concatenate(sets).view(np.int64), bounds, pa.int64())], ["id", "shingles"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -213,31 +225,41 @@ def grouped(docs: DataFrame, width: int = 5, percent: int = 80, frequent_from: i
     texts without words have no shingles and link with nothing.
     ``frequent_from``: sets that make a shingle frequent; it moves work, not results.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.monotonically_increasing_id().alias("id"))
-    rows = docs.mapInArrow(partial(_measure, width=width, percent=percent), "id long, doc_id long, n long, set_key binary, total long, parity binary, prefix array<long>")
-    rows = saved(rows)
-    # One set for all texts that have it.
-    first = rows.where("n > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.min("doc_id").alias("least"))
-    sets = saved(first.join(rows.drop("doc_id", "set_key"), "id"))
-
-    plain = F.slice("prefix", 1, (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int"))
-    counts = sets.select(F.explode(plain).alias("shingle")).groupBy("shingle").count().where(F.col("count") >= frequent_from)
-    keys = sets.select("id", "n", "prefix").mapInArrow(partial(_keys, bits=bitmap(counts, "shingle"), percent=percent), "key long, id long, n long")
-    hubs = keys.groupBy("key").agg(F.count("*").alias("held"), F.min("id").alias("hub")).where("held > 1").drop("held")
-    shared = saved(keys.join(hubs, "key"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    measure = partial(_measure, width=width)
+    rows = saved(docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n long, set_key long, parity binary, common array<long>, common_in array<long>").withColumn("id", F.monotonically_increasing_id()))
+    sets = saved(rows.where("n > 0").groupBy(F.col("set_key").alias("id")).agg(F.min("doc_id").alias("least"), F.first("n").alias("n"), F.first("parity").alias("parity")))
+
+    # The bitmap takes the most frequent shingles, as many as it can tell apart.
+    counts = rows.where(F.size("common") > 0).select(F.explode(F.arrays_zip("common", "common_in")).alias("x"))
+    counts = saved(counts.groupBy(F.col("x.common").alias("shingle")).agg(F.sum("x.common_in").alias("held")).where(F.col("held") >= frequent_from))
+    step = F.floor(F.log2("held"))
+    steps = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    fits, total = 64, 0
+    for row in steps:
+        total += row["count"]
+        if total > BITMAP_BITS // 8:
+            break
+        fits = row.step
+    bits = bitmap(counts.where(step >= fits), "shingle")
+    keys = docs.select("text").mapInArrow(partial(_keys, width=width, bits=bits, percent=percent), "key long, id long, n long")
+    hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("top")).where("hub < top")
+    shared = saved(keys.join(hubs, "key").distinct())
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar: by sizes and parity bits, then by whole sets."""
         sides = [sets.select(F.col("id").alias(name), F.col("n").alias(f"{side}_n"), F.col("parity").alias(f"{side}_parity")) for name, side in (("a", "left"), ("b", "right"))]
         fits = F.least("left_n", "right_n") * 100 >= F.greatest("left_n", "right_n") * percent
         pairs = saved(pairs.join(sides[0], "a").join(sides[1], "b").where(fits).mapInArrow(partial(_possible, percent=percent), "a long, b long"))
-        members = saved(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().join(sets.select("id", "set_key", "total"), "id"))
-        whole = docs.mapInArrow(partial(_sets_of, width=width, bits=bitmap(members, "total")), "set_key binary, shingles array<long>")
-        whole = saved(whole.join(members, "set_key").dropDuplicates(["id"]).select("id", "shingles"))
+        members = saved(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+        whole = docs.select("text").mapInArrow(partial(_sets_of, width=width, bits=bitmap(members, "id")), "id long, shingles array<long>")
+        whole = saved(whole.join(members, "id").dropDuplicates(["id"]))
         left, right = whole.toDF("a", "left_set"), whole.toDF("b", "right_set")
         return saved(pairs.join(left, "a").join(right, "b").mapInArrow(partial(_similar, percent=percent), "a long, b long"))
 
-    pairs = shared.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    # Each set with the first and the last of each key: two stars leave few groups apart.
+    stars = shared.select("id", F.explode(F.array("hub", "top")).alias("hub")).where("id <> hub")
+    pairs = stars.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
     links = linked(pairs)
     placed = shared.select("key", "id", "n").join(connected(links).withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     open_ = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
@@ -247,8 +269,8 @@ def grouped(docs: DataFrame, width: int = 5, percent: int = 80, frequent_from: i
     more = placed.join(other, "key").where((F.col("root") < F.col("root_2")) & fits).select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct()
     links = links.union(linked(more.join(pairs, ["a", "b"], "left_anti")))
 
-    found = sets.select("id", "set_key", "least").join(connected(links).withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    found = sets.select("id", "least").join(connected(links).withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     least = found.groupBy("root").agg(F.min("least").alias("component_id"))
-    found = found.join(least, "root").select("set_key", "component_id", "root")
+    found = found.join(least, "root").select(F.col("id").alias("set_key"), "component_id", "root")
     rows = rows.select("id", "doc_id", F.col("n").alias("n_shingles"), "set_key").join(found, "set_key", "left")
     return rows.select("id", "doc_id", "n_shingles", "root", F.coalesce("component_id", "doc_id").alias("component_id"))
