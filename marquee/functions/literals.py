@@ -95,8 +95,10 @@ KEYWORDS = list_of("id", "name")
 
 
 def parse_list(c: Column | str, schema: ArrayType = GENRES, repair: bool = True) -> Column:
-    """Parse a list cell into an array of structs; malformed cells give NULL."""
-    return parse_literal(c, schema, repair)
+    """Parse a list cell into an array of structs; malformed cells, lone objects
+    and lists with text behind them give NULL."""
+    text = F.col(c) if isinstance(c, str) else c
+    return F.when(text.rlike(r"(?s)^\s*\[.*\]\s*$"), parse_literal(text, schema, repair))
 
 
 def joined_names(items: Column, field: str = "name", sep: str = ",") -> Column:

@@ -13,7 +13,9 @@ def _col(c: Column | str) -> Column:
 def to_bigint(c: Column | str) -> Column:
     """Whole number from text or a double; decimals truncate toward zero and
     junk, NaN or out-of-range values become NULL."""
-    return _col(c).try_cast("decimal(38,6)").try_cast("bigint")
+    # Decimals past the eighteenth are cut off, as a cast would round them up.
+    text = F.regexp_replace(_col(c).cast("string"), r"(\.[0-9]{18})[0-9]+", "$1")
+    return text.try_cast("decimal(38,18)").try_cast("bigint")
 
 
 def to_float(c: Column | str) -> Column:

@@ -8,11 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the number of distinct keys turned into columns.  More keys
-# than this means the column is not a small record and flattening it into
-# columns is the wrong tool; the job stops instead of building a huge plan.
-MAX_MAP_KEYS = 1000
-
 
 def distinct_map_keys(df: DataFrame, map_col: Column | str) -> DataFrame:
     """Every key that occurs in a map column, one row each (column ``key``)."""
@@ -20,24 +15,25 @@ def distinct_map_keys(df: DataFrame, map_col: Column | str) -> DataFrame:
     return df.select(F.explode(F.map_keys(m)).alias("key")).distinct()
 
 
-def collect_map_keys(df: DataFrame, map_col: Column | str, limit: int = MAX_MAP_KEYS) -> list[str]:
-    """Sorted distinct keys of a map column, brought to the driver.
-
-    The result is bounded: more than ``limit`` keys raises instead of being
-    truncated.
-    """
-    rows = distinct_map_keys(df, map_col).orderBy("key").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"map column has more than {limit} distinct keys")
-    return [r["key"] for r in rows]
+def collect_map_keys(df: DataFrame, map_col: Column | str) -> list[str]:
+    """Sorted distinct keys of a map column, brought to the driver: each is to
+    become a column of the plan."""
+    return sorted(r["key"] for r in distinct_map_keys(df, map_col).collect())
 
 
 def map_to_columns(df: DataFrame, map_col: Column, keys: Sequence[str]) -> DataFrame:
-    """Append one string column per key, NULL where a row lacks the key."""
-    clash = sorted(set(keys) & set(df.columns))
-    if clash:
-        raise ValueError(f"map keys collide with existing columns: {clash}")
-    return df.select("*", *[map_col.getItem(k).alias(k) for k in keys])
+    """Append one string column per key, NULL where a row lacks the key.
+
+    A key that equals a column's name or an earlier key, in any case, gets the
+    first free number behind it: ``name_2``.
+    """
+    taken, columns = {c.lower() for c in df.columns}, []
+    for key in keys:
+        names = (key if i == 1 else f"{key}_{i}" for i in range(1, len(taken) + 2))
+        name = next(n for n in names if n.lower() not in taken)
+        taken.add(name.lower())
+        columns.append(map_col.getItem(key).alias(name))
+    return df.select("*", *columns)
 
 
 def explode_list(df: DataFrame, items: Column, keep: Sequence[str], fields: Sequence[tuple[str, str]]) -> DataFrame:

@@ -346,12 +346,10 @@ def density(df: DataFrame, col: str = "runtime", points: int = 200, bandwidth: f
         ).first()
         n, lo, hi, m = first["n"] or 0, first["lo"], first["hi"], first["mean"]
         empty = spark.createDataFrame([], "x double, density double")
-        if n < 2:
+        if n < 2 or lo == hi:
             return empty
         ss = distinct.agg(F.sum(F.col("w") * (F.col("v") - F.lit(m)) ** 2).alias("ss")).first()["ss"]
         s = math.sqrt(ss / (n - 1))
-        if s == 0:
-            return empty
         h = bandwidth if bandwidth is not None else s * n ** (-1 / 5)
         norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
         grid = distinct.select("v", "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
@@ -379,7 +377,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     complete = df.where(keep).select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
     complete = complete.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        means = complete.agg(F.count("*").alias("n"), *[F.avg(f"c{i}").alias(f"m{i}") for i in range(len(cols))]).first()
+        means = complete.agg(F.count("*").alias("n"), *[F.avg(f"c{i}").alias(f"m{i}") for i in range(len(cols))], *[(F.min(f"c{i}") < F.max(f"c{i}")).alias(f"v{i}") for i in range(len(cols))]).first()
         n = means["n"]
         centred = complete.select(*[(F.col(f"c{i}") - F.lit(means[f"m{i}"] or 0.0)).alias(f"d{i}") for i in range(len(cols))])
         pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
@@ -389,7 +387,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             for j, b in enumerate(cols):
                 lo, hi = min(i, j), max(i, j)
                 sxx, syy, sxy = F.col(f"s{i}_{i}"), F.col(f"s{j}_{j}"), F.col(f"s{lo}_{hi}")
-                r = F.when((F.lit(n) >= 2) & (sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy)))
+                r = F.when(F.lit(bool(means[f"v{i}"] and means[f"v{j}"])) & (sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy)))
                 entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r")))
         return sums.select(F.explode(F.array(*entries)).alias("e")).select("e.a", "e.b", "e.r")
     finally:
@@ -400,5 +398,6 @@ def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
     """Pairs kept and Pearson r of two columns over rows where both are numbers."""
     kept = df.where(is_number(x) & is_number(y))
     sx, sy = F.stddev_samp(x), F.stddev_samp(y)
-    r = F.when((sx != 0) & (sy != 0), F.try_divide(F.covar_samp(x, y), sx * sy))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    r = F.when(varies & (sx != 0) & (sy != 0), F.try_divide(F.covar_samp(x, y), sx * sy))
     return kept.agg(F.count("*").cast("bigint").alias("titles"), r.alias("r"))

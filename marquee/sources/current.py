@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from marquee.operators.ratings import latest_per_pair
 from marquee.sources.checkpoints import checkpoint_root
+from marquee.sources.files import path_exists
 
 KEYS = ("userId", "movieId")
 ORDER = ("timestamp", "rating")
@@ -113,12 +114,9 @@ def merge(updates: DataFrame, path: str, keys: Sequence[str] = KEYS, order: Sequ
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when a table has been stored at ``path``."""
-    try:
-        bucket_count(spark, path)
-    except Exception:
-        return False
-    return True
+    """True when a table has been stored at ``path``.  Errors of the store are
+    raised, so that a failed look never passes for an absent table."""
+    return path_exists(spark, _meta_path(path))
 
 
 def upsert(updates: DataFrame, path: str, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER) -> None:

@@ -3,7 +3,8 @@ comma-separated text with quoting."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,13 +23,15 @@ def csv_input_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.csv"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that ``path`` names."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def input_format(spark: SparkSession, root: str, name: str) -> str:
     """``parquet`` when ``<root>/<name>.parquet`` exists, else ``csv``."""
-    try:
-        spark.read.parquet(input_path(root, name))
-    except AnalysisException:
-        return "csv"
-    return "parquet"
+    return "parquet" if path_exists(spark, input_path(root, name)) else "csv"
 
 
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -80,9 +83,9 @@ _CSV_OPTIONS = {
 }
 
 
-# Marker the reader uses for unquoted empty fields; a NUL character never
-# occurs in text cells.
-_NULL_MARKER = "\u0000"
+# Marker the reader uses for unquoted empty fields: drawn anew in each process,
+# so that no cell can hold it.
+_NULL_MARKER = uuid.uuid4().hex
 
 
 def read_csv(

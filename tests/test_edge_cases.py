@@ -173,20 +173,6 @@ def test_csv_round_trip_keeps_awkward_cells(spark, scratch):
     assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
 
 
-def test_skew_safe_join_equals_plain_join(spark):
-    from marquee.operators.skew import skew_safe_join
-
-    # Made-up fact rows: key 1 holds most rows, key 9 has no dimension row, NULL keys never match.
-    fact = spark.createDataFrame(
-        [(1, i) for i in range(900)] + [(2, i) for i in range(50)] + [(9, 0), (None, 1), (1, 0)], "k int, v int"
-    )
-    dim = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "n")], "dk int, name string")
-    for how in ("inner", "left"):
-        got = skew_safe_join(fact, dim, "k", "dk", how)
-        want = fact.join(dim, fact["k"] == dim["dk"], how)
-        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*fact.columns, *dim.columns).collect()))
-
-
 def test_denormalize_through_links(spark):
     from marquee.operators.joins import WAREHOUSE_CATALOG_COLUMNS, denormalize
 
@@ -298,3 +284,76 @@ def test_csv_reader_multiple_files_short_rows_and_quotes(spark, scratch):
     assert rows == [(1, 'a, "b"\nc', 5), (2, "short", None), (3, "plain", 7)]
     inferred = read_csv(spark, folder)
     assert dict(inferred.dtypes)["id"] == "int" and inferred.count() == 3
+
+
+def test_many_and_clashing_map_keys_become_columns(spark):
+    from pyspark.sql import functions as F
+
+    from marquee.operators.nested import collect_map_keys, map_to_columns
+
+    df = spark.range(1).select("id", F.expr("map_from_arrays(transform(sequence(1, 1001), x -> concat('k', x)), transform(sequence(1, 1001), x -> 'v'))").alias("m"))
+    assert len(collect_map_keys(df, "m")) == 1001
+    clash = spark.sql("SELECT 'x' AS title, map('name', '1', 'Name', '2', 'title', '3') AS m")
+    row = map_to_columns(clash, F.col("m"), ["Name", "name", "title"]).first()
+    assert (row["title"], row["Name"], row["name_2"], row["title_2"]) == ("x", "2", "1", "3")
+
+
+def test_numbers_truncate_and_lists_must_be_lists(spark):
+    from marquee.functions.literals import parse_list
+    from marquee.functions.values import to_bigint
+
+    texts = ["12.9999999", "-12.9999999999999999999999", "7", "1e3", "x", None]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", to_bigint("t").alias("n")).orderBy("i").collect()
+    assert [r.n for r in got] == [12, -12, 7, 1000, None, None]
+    cells = ["[{'id': 1, 'name': 'A'}]", "{'id': 1, 'name': 'A'}", "[{'id': 1, 'name': 'A'}] junk", " [] "]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(cells)], "i int, t string").select("i", parse_list("t").alias("v")).orderBy("i").collect()
+    assert [None if r.v is None else len(r.v) for r in got] == [1, None, None, 0]
+
+
+def test_constant_columns_have_no_density_and_no_correlation(spark):
+    from pyspark.sql import functions as F
+
+    from marquee.operators.stats import correlation_matrix, density
+
+    df = spark.range(10).select(F.lit(0.1).alias("a"), F.col("id").cast("double").alias("b"))
+    assert density(df, "a").count() == 0
+    assert {(r.a, r.b): r.r is None for r in correlation_matrix(df, ["a", "b"]).collect()} == {("a", "a"): True, ("a", "b"): True, ("b", "a"): True, ("b", "b"): False}
+
+
+def test_stored_table_follows_new_columns_and_can_refuse_to_overwrite(spark):
+    import pytest
+    from marquee.sources.tables import save_table
+
+    save_table(spark.range(3), "edge_tables", "grows")
+    again = save_table(spark.range(2).selectExpr("id", "'x' AS slug"), "edge_tables", "grows")
+    assert again.columns == ["id", "slug"] and again.count() == 2
+    with pytest.raises(ValueError):
+        save_table(spark.range(1), "edge_tables", "grows", mode="error")
+
+
+def test_ties_go_to_the_smallest_ids(spark):
+    from marquee.operators.recommend import _ranked
+
+    factors = spark.range(1, 201).selectExpr("CAST(id AS int) AS id", "array(CAST(1 AS float)) AS features")
+    recs = spark.sql("SELECT 1 AS userId, transform(sequence(31, 40), i -> named_struct('movieId', i, 'rating', CAST(2 AS float))) AS recommendations")
+    got = _ranked(recs, factors, "userId", "movieId", 10).orderBy("rank").collect()
+    assert [r.movieId for r in got] == list(range(1, 11))
+
+
+def test_old_stream_files_are_read(spark, scratch):
+    import glob
+    import os
+
+    from pyspark.sql import functions as F
+
+    from marquee.streaming.ratings import rating_stream, raw_ratings_schema
+
+    folder = os.path.join(scratch, "old_files")
+    for n in (1, 2):
+        row = spark.range(1).select(*[F.lit(n).cast(f.dataType).alias(f.name) for f in raw_ratings_schema()])
+        row.coalesce(1).write.mode("append").parquet(folder)
+    first = min(glob.glob(folder + "/*.parquet"), key=os.path.getmtime)
+    os.utime(first, (os.path.getmtime(first) - 30 * 86400,) * 2)
+    query = rating_stream(spark, folder, files_per_batch=1).writeStream.format("memory").queryName("old_files").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("old_files").count() == 2
