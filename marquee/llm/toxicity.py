@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -73,8 +74,8 @@ class ToxicityModel:
 def train(texts: list[str], toxic: np.ndarray, dim: int = 2, steps: int = 700, batch: int = 64, rate: float = 0.04, seed: int = 5) -> ToxicityModel:
     """Fit subword vectors and softmax together: ``steps`` Adam steps or more, in whole passes over the texts."""
     rng = np.random.default_rng(seed)
-    ids, shares, bounds = [], [], [0]
-    for row, part in slices(pa.array(texts, pa.large_string())):
+    ids, shares = [], []
+    for _, part in chain.from_iterable(slices(pa.array(texts[at : at + 100], pa.large_string())) for at in range(0, len(texts), 100)):
         starts, ends, first, grams = _features(part)
         whole = _whole(part, starts, ends).astype(np.int64)
         size = 1 + sum(np.maximum(ends - starts - n + 1, 0) for _, n in grams)
@@ -120,17 +121,19 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def fit(docs: DataFrame, labels: DataFrame, each: int = 2500, seed: int = 5) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, each: int = 2000, window: int = 3000, seed: int = 5) -> ToxicityModel:
     """A model from at most ``each`` toxic and twice as many clean labelled texts.
 
-    Rows that are held out, unlabelled or without text are not used.  The bound
-    keeps the sample, chosen by a hash of the id, small enough for one machine.
+    Rows that are held out, unlabelled or without text are not used.  A sample text
+    over ``window`` characters gives a stretch of that length.  These bounds keep the
+    sample, chosen by a hash of the id, small enough for one machine.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
     chosen = known.where("toxic = 1").orderBy("draw", "doc_id").limit(each).union(known.where("toxic = 0").orderBy("draw", "doc_id").limit(2 * each))
     rows = docs.select("doc_id", F.col("text").cast("string")).where("text is not null").join(chosen, "doc_id").orderBy("draw", "doc_id", "text").limit(3 * each)
-    rows = rows.select("text", "toxic").toPandas()
+    start = F.pmod("draw", F.greatest(F.length("text") - window + 1, F.lit(1))) + 1
+    rows = rows.select(F.substr("text", start.cast("int"), F.lit(window)).alias("text"), "toxic").toPandas()
     if rows.toxic.nunique() < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -1.0)
     return train(list(rows.text), rows.toxic.to_numpy())
