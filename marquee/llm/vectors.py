@@ -89,9 +89,11 @@ def range_search(unit: np.ndarray, neighbours: np.ndarray, least: float) -> np.n
     # Expansion starts where the descent ended and at the vector's own place.
     found = []
     queries, nodes = np.tile(np.arange(n), 2), np.concatenate([np.arange(n), at])
+    step = max(1, 1_000_000 // neighbours.shape[1])  # bounds the memory of a round
     while len(queries):
-        near = neighbours[nodes]
-        queries, nodes = np.repeat(queries, near.shape[1]), near.ravel()
+        later = queries[step:], nodes[step:]
+        near = neighbours[nodes[:step]]
+        queries, nodes = np.repeat(queries[:step], near.shape[1]), near.ravel()
         new = np.unique((queries * n + nodes)[~seen[queries, nodes]])
         queries, nodes = new // n, new % n
         seen[queries, nodes] = True
@@ -99,6 +101,7 @@ def range_search(unit: np.ndarray, neighbours: np.ndarray, least: float) -> np.n
         hit = np.concatenate([np.zeros(0, bool), *hit])
         queries, nodes = queries[hit], nodes[hit]
         found.append(np.stack([queries, nodes], 1))
+        queries, nodes = np.concatenate([queries, later[0]]), np.concatenate([nodes, later[1]])
     pairs = np.sort(np.concatenate(found), 1) if found else np.zeros((0, 2), np.int64)
     return np.unique(pairs, axis=0)
 
