@@ -23,6 +23,8 @@ LENGTHS = (3, 4, 5)
 BUCKETS = 1 << 18
 #: Words without meaning that each text gets, so that one word can't decide a short text.
 NEUTRAL_WORDS = 20
+#: Training texts that must hold an n-gram for it to get a vector.
+LEAST_TEXTS = 15
 
 
 def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[np.ndarray, int]]]:
@@ -71,8 +73,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
 
 
-def train(texts: list[str], toxic: np.ndarray, dim: int = 2, steps: int = 700, batch: int = 64, rate: float = 0.04, seed: int = 5) -> ToxicityModel:
-    """Fit subword vectors and softmax together: ``steps`` Adam steps or more, in whole passes over the texts."""
+def train(texts: list[str], toxic: np.ndarray, dim: int = 2, steps: int = 700, batch: int = 64, rate: float = 0.04, seed: int = 5, least: int = LEAST_TEXTS) -> ToxicityModel:
+    """Fit subword vectors and softmax together: ``steps`` Adam steps or more, in whole passes over the texts.
+
+    N-grams that fewer than ``least`` of the texts hold say nothing about others;
+    they keep a vector of zeros, as those do that no text holds.
+    """
     rng = np.random.default_rng(seed)
     ids, shares = [], []
     for _, part in chain.from_iterable(slices(pa.array(texts[at : at + 100], pa.large_string())) for at in range(0, len(texts), 100)):
@@ -89,7 +95,10 @@ def train(texts: list[str], toxic: np.ndarray, dim: int = 2, steps: int = 700, b
             own, place = np.unique(np.concatenate(own), return_inverse=True)
             ids.append(own.astype(np.int32))
             shares.append((np.bincount(place, np.concatenate(share), len(own)) / (b - a + NEUTRAL_WORDS)).astype(np.float32))
-    vectors = rng.uniform(-1, 1, (BUCKETS, dim)) / dim
+    known = np.bincount(np.concatenate(ids), minlength=BUCKETS) >= least
+    shares = [share[known[own]] for own, share in zip(ids, shares)]
+    ids = [own[known[own]] for own in ids]
+    vectors = rng.uniform(-1, 1, (BUCKETS, dim)) / dim * known[:, None]
     softmax, bias = np.zeros((dim, 2)), np.zeros(2)
     target = np.eye(2)[toxic.astype(int)]
     parts = [vectors, softmax, bias]
