@@ -1,25 +1,21 @@
-"""A table of current values per key, kept up to date by merging batches.
-
-Rows are stored partitioned by a hash bucket of the key.  A merge reads only
-the buckets its batch touches, keeps the latest row per key and replaces just
-those buckets with a dynamic partition overwrite.  The merged rows are
-checkpointed first, so the write never reads the folder it replaces.  A
-merge is idempotent: replaying a batch leaves the table unchanged.
+"""A table of current values per key, kept up to date by appending batches.
+
+A merge appends the latest rows of its batch as new files and touches no stored
+one; reading takes the latest row per key.  So a merge costs what its batch costs,
+one that stops at any point loses nothing, and a replayed batch changes nothing.
+``compact`` writes the latest rows as a new version, which readers use once it is
+complete.  Older versions stay for readers that still hold them; delete them when
+none does.  One writer at a time may change a table.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from marquee.operators.ratings import latest_per_pair
-from marquee.sources.checkpoints import checkpoint_root
-from marquee.sources.files import path_exists
 
 KEYS = ("userId", "movieId")
 ORDER = ("timestamp", "rating")
@@ -34,99 +30,56 @@ def latest_per_key(df: DataFrame, keys: Sequence[str] = KEYS, order: Sequence[st
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_b.{c}").alias(c) for c in rest])
 
 
-def _bucketed(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-
-
-def _latest_by_bucket(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int) -> DataFrame:
-    """Latest row per key of rows that carry their ``bucket``, in one shuffle:
-    rows are spread by bucket, and grouping by (bucket, key) needs no second
-    exchange, so each bucket ends in one task and one file."""
-    spread = df.repartition(partitions, "bucket")
-    return latest_per_key(spread, ["bucket", *keys], order)
-
-
-def _meta_path(path: str) -> str:
-    return path.rstrip("/") + "/_buckets"
-
-
-def _meta(spark: SparkSession, path: str) -> tuple[int, StructType]:
-    row = spark.read.schema("buckets int, schema string").json(_meta_path(path)).first()
-    if row is None:
-        raise FileNotFoundError(path)
-    return row["buckets"], StructType.fromJson(json.loads(row["schema"]))
-
+def _versions(spark: SparkSession, path: str, marker: str = "") -> list[int]:
+    """Numbers of the versions at ``path``, ascending; with ``marker``, of those that hold that file."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version-*{marker}")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = [(f.getPath().getParent() if marker else f.getPath()).getName() for f in found]
+    return sorted(int(name.removeprefix("version-")) for name in folders)
 
-def bucket_count(spark: SparkSession, path: str) -> int:
-    """Number of key buckets the table at ``path`` was created with."""
-    return _meta(spark, path)[0]
 
+def _current(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version; None before the first.  Errors of
+    the store are raised, so that a failed look never passes for an absent table."""
+    complete = _versions(spark, path, "/_SUCCESS")
+    return f"{path.rstrip('/')}/version-{complete[-1]}" if complete else None
 
-def _stored(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows with their bucket column, read with the recorded
-    schema so a table without rows still reads as empty."""
-    return spark.read.schema(_meta(spark, path)[1]).parquet(path)
 
+def create(rows: DataFrame, path: str, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER) -> None:
+    """Store the latest row per key of ``rows`` as a new version of the table."""
+    number = max(_versions(rows.sparkSession, path), default=-1) + 1
+    latest_per_key(rows, keys, order).write.parquet(f"{path.rstrip('/')}/version-{number}")
 
-def create(
-    rows: DataFrame, path: str, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER, buckets: int | None = None
-) -> None:
-    """Store the latest row per key of ``rows`` at ``path``, replacing it.
 
-    ``buckets`` defaults to the session's shuffle partitions, so a cluster
-    sized for its data gets buckets sized for it too; the count is recorded
-    beside the data for later merges.
-    """
-    spark = rows.sparkSession
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    latest = _latest_by_bucket(_bucketed(rows, keys, buckets), keys, order, buckets)
-    latest.write.mode("overwrite").partitionBy("bucket").parquet(path)
-    meta = [(buckets, latest.schema.json())]
-    spark.createDataFrame(meta, "buckets int, schema string").coalesce(1).write.mode("overwrite").json(_meta_path(path))
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when a table has been stored at ``path``."""
+    return _current(spark, path) is not None
 
 
-def merge(updates: DataFrame, path: str, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER) -> int:
+def merge(updates: DataFrame, path: str, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER) -> None:
     """Merge ``updates`` into the table at ``path`` by key: a row replaces the
     stored one when its ``order`` tuple is larger (for ratings: a larger
-    timestamp, or an equal one with a larger rating); new keys are inserted.
-    Returns the number of buckets rewritten."""
-    spark = updates.sparkSession
-    checkpoint_root(spark)
-    buckets = bucket_count(spark, path)
-    latest = _bucketed(updates, keys, buckets).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = sorted(r["bucket"] for r in latest.select("bucket").distinct().collect())
-        if not touched:
-            return 0
-        stored = _stored(spark, path).where(F.col("bucket").isin(touched))
-        both = stored.unionByName(latest.select(*stored.columns))
-        merged = _latest_by_bucket(both, keys, order, len(touched)).checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(path)
-        )
-        return len(touched)
-    finally:
-        latest.unpersist()
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """True when a table has been stored at ``path``.  Errors of the store are
-    raised, so that a failed look never passes for an absent table."""
-    return path_exists(spark, _meta_path(path))
+    timestamp, or an equal one with a larger rating); new keys are inserted."""
+    folder = _current(updates.sparkSession, path)
+    if folder is None:
+        raise FileNotFoundError(path)
+    latest_per_key(updates, keys, order).write.mode("append").parquet(folder)
 
 
 def upsert(updates: DataFrame, path: str, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER) -> None:
     """Create the table from ``updates`` if absent, else merge them in."""
-    if exists(updates.sparkSession, path):
-        merge(updates, path, keys, order)
-    else:
-        create(updates, path, keys, order)
+    write = merge if exists(updates.sparkSession, path) else create
+    write(updates, path, keys, order)
+
+
+def read(spark: SparkSession, path: str, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER) -> DataFrame:
+    """The latest row of each key in the table at ``path``."""
+    folder = _current(spark, path)
+    if folder is None:
+        raise FileNotFoundError(path)
+    return latest_per_key(spark.read.parquet(folder), keys, order)
 
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table without its bucket column."""
-    return _stored(spark, path).drop("bucket")
+def compact(spark: SparkSession, path: str, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER) -> None:
+    """Write the latest row of each key as a new version, in few files."""
+    create(read(spark, path, keys, order), path, keys, order)

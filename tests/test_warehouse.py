@@ -53,6 +53,33 @@ def test_merge_replays_are_no_ops(spark, scratch, root):
     first = sorted(rows_of(current.read(spark, path))[1])
     current.merge(batch, path)
     assert sorted(rows_of(current.read(spark, path))[1]) == first
+    current.compact(spark, path)
+    assert sorted(rows_of(current.read(spark, path))[1]) == first
+
+
+def _files(folder):
+    return {os.path.join(at, f) for at, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_merge_appends_and_survives_a_stop(spark, scratch):
+    path, schema = os.path.join(scratch, "current-stopped"), "userId int, movieId int, rating float, timestamp long"
+    current.upsert(spark.createDataFrame([(1, 1, 3.0, 10), (1, 2, 4.0, 10)], schema), path)
+    before = _files(path)
+    current.upsert(spark.createDataFrame([(1, 1, 5.0, 11), (1, 2, 1.0, 9), (2, 1, 2.0, 1)], schema), path)
+    assert before < _files(path)
+    wanted = [(1, 1, 5.0, 11), (1, 2, 4.0, 10), (2, 1, 2.0, 1)]
+    assert sorted(map(tuple, current.read(spark, path).collect())) == wanted
+    # A version without its mark of success is one whose writing stopped.
+    os.makedirs(os.path.join(path, "version-1"))
+    assert sorted(map(tuple, current.read(spark, path).collect())) == wanted
+    current.compact(spark, path)
+    assert os.path.exists(os.path.join(path, "version-2", "_SUCCESS"))
+    assert sorted(map(tuple, current.read(spark, path).collect())) == wanted
+
+
+def test_a_failed_look_is_no_absent_table(spark):
+    with pytest.raises(Exception, match="nowhere"):
+        current.upsert(spark.createDataFrame([(1, 1, 3.0, 10)], "userId int, movieId int, rating float, timestamp long"), "nowhere://host/table")
 
 
 def test_registered_tables_have_declared_types(spark, root):
