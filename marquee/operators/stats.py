@@ -73,107 +73,76 @@ def _basic_bounds(values: DataFrame) -> dict[str, tuple[int, float | None, float
     return {r[0]: (r[1], r[2], r[3]) for r in rows}
 
 
+def _finite_ends(values: DataFrame, columns: Sequence[str]) -> dict[str, tuple[int, int, float | None, float | None]]:
+    """Per column: values at minus and at plus infinity, and the least and largest finite value."""
+    v, inf = F.col("value"), F.lit(math.inf)
+    finite = F.when(F.abs(v) < inf, v)
+    rows = values.where(F.col("column_name").isin(list(columns))).groupBy("column_name")
+    found = rows.agg(F.count_if(v == -inf), F.count_if(v == inf), F.min(finite), F.max(finite)).collect()
+    return {r[0]: (r[1], r[2], r[3], r[4]) for r in found}
+
+
+def _range_number(lo: float, hi: float, buckets: int) -> Column:
+    """Which of ``buckets`` equal ranges of ``lo`` to ``hi`` a value lies in, from 0 on."""
+    # Powers of two keep the width of very wide and very narrow intervals a normal number.
+    scale = 0.25 if math.isinf(hi - lo) else 2.0**600 if hi - lo < 1e-290 else 1.0
+    width = (hi * scale - lo * scale) / buckets
+    place = F.floor((F.col("value") * F.lit(scale) - F.lit(lo * scale)) / F.lit(width))
+    return F.least(place, F.lit(buckets - 1)).cast("int")
+
+
 def order_statistics(
     values: DataFrame,
     targets: Mapping[str, Sequence[int]],
     bounds: Mapping[str, tuple[int, float | None, float | None]],
     buckets: int = 4096,
-    collect_below: int = 50_000,
-    stuck_limit: int = 1_000_000,
 ) -> dict[tuple[str, int], float]:
     """Exact k-th smallest values (1-based ranks) of ``column_name, value`` rows.
 
-    Each pass splits every open candidate interval into ``buckets`` equal
-    ranges and counts values per range in one aggregation (at most
-    ``buckets`` rows per target come back).  The range holding the wanted
-    rank becomes the next interval; an interval whose values are all equal,
-    or small enough to fetch, is settled.  No task ever holds more than a
-    partial count per bucket, however many rows a column has.
+    Each pass splits every open interval into ``buckets`` equal ranges and
+    counts values per range in one aggregation; at most ``buckets`` counts per
+    target come back, never the values.  The least and largest value of the range
+    that holds the wanted rank are the next interval, until they are equal.  The
+    ends of an interval always fall into different ranges, so each pass narrows it.
     """
-    state: dict[tuple[str, int], list] = {}
+    result: dict[tuple[str, int], float] = {}
+    state: dict[tuple[str, int], tuple[float, float, int]] = {}  # interval, and values below it
+    wild = [c for c in targets if any(math.isinf(x) for x in bounds[c][1:])]
+    ends = _finite_ends(values, wild) if wild else {}
     for c, ranks in targets.items():
-        n, lo, hi = bounds[c]
+        n = bounds[c][0]
+        low, high, lo, hi = ends.get(c, (0, 0, *bounds[c][1:]))
         for r in ranks:
             if not 1 <= r <= n:
                 raise ValueError(f"rank {r} outside 1..{n} for {c}")
-            state[(c, r)] = [lo, hi, 0, n]  # interval lo, hi; values below lo; values inside
-    result: dict[tuple[str, int], float] = {}
-    while state:
-        intervals = sorted({(c, s[0], s[1]) for (c, _), s in state.items()})
-        small = [
-            iv
-            for iv in intervals
-            if iv[1] == iv[2]
-            or _inside(state, iv) <= collect_below
-            or ((iv[2] - iv[1]) / buckets == 0 and _within(_inside(state, iv), stuck_limit, iv))
-        ]
-        for c, lo, hi in small:
-            if lo == hi:
-                for key in [k for k, s in state.items() if k[0] == c and s[0] == lo and s[1] == hi]:
-                    result[key] = lo
-                    del state[key]
-        small = [iv for iv in small if iv[1] != iv[2]]
-        wide = [iv for iv in intervals if iv not in small and iv[1] != iv[2]]
-        if small:
-            cond = F.lit(False)
-            for c, lo, hi in small:
-                cond = cond | ((F.col("column_name") == c) & F.col("value").between(lo, hi))
-            got: dict[tuple[str, float, float], list[float]] = {}
-            for row in values.where(cond).select("column_name", "value").collect():
-                for c, lo, hi in small:
-                    if row[0] == c and lo <= row[1] <= hi:
-                        got.setdefault((c, lo, hi), []).append(row[1])
-            for iv in small:
-                vals = sorted(got.get(iv, []))
-                for key in [k for k, s in state.items() if (k[0], s[0], s[1]) == iv]:
-                    result[key] = vals[key[1] - state[key][2] - 1]
-                    del state[key]
-        if not wide:
-            continue
-        ids = {iv: i for i, iv in enumerate(wide)}
-        entries = []
-        for (c, lo, hi), i in ids.items():
-            width = (hi - lo) / buckets
-            b = F.least(F.floor((F.col("value") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1))
-            entries.append(
-                F.when(
-                    (F.col("column_name") == c) & F.col("value").between(lo, hi),
-                    F.struct(F.lit(i).alias("iv"), b.cast("int").alias("b"), F.col("value").alias("v")),
-                )
+            if low < r <= n - high:
+                state[(c, r)] = (lo, hi, low)
+            else:
+                result[(c, r)] = -math.inf if r <= low else math.inf
+    while True:
+        result.update({key: lo for key, (lo, hi, _) in state.items() if lo == hi})
+        state = {key: s for key, s in state.items() if s[0] != s[1]}
+        if not state:
+            return result
+        ids = {interval: i for i, interval in enumerate(sorted({(c, lo, hi) for (c, _), (lo, hi, _) in state.items()}))}
+        entries = [
+            F.when(
+                (F.col("column_name") == c) & F.col("value").between(lo, hi),
+                F.struct(F.lit(i).alias("interval"), _range_number(lo, hi, buckets).alias("range")),
             )
-        hits = values.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
-        counts = hits.groupBy("e.iv", "e.b").agg(F.count("*").alias("n"), F.min("e.v").alias("lo"), F.max("e.v").alias("hi"))
-        per_iv: dict[int, list] = {}
+            for (c, lo, hi), i in ids.items()
+        ]
+        hits = values.select("value", F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
+        counts = hits.groupBy("e.interval", "e.range").agg(F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+        ranges: dict[int, list] = {}
         for r in counts.collect():
-            per_iv.setdefault(r["iv"], []).append((r["b"], r["n"], r["lo"], r["hi"]))
-        for key, s in list(state.items()):
-            iv = (key[0], s[0], s[1])
-            if iv not in ids:
-                continue
-            below = s[2]
-            for _, n, blo, bhi in sorted(per_iv[ids[iv]]):
-                if below + n >= key[1]:
-                    if [blo, bhi, below, n] == s:
-                        # No progress: the range is too narrow to split in
-                        # floating point.  Fetch it if small enough.
-                        if n > stuck_limit:
-                            raise ValueError(f"cannot narrow {n} values of {key[0]} in [{blo}, {bhi}]")
-                        collect_below = max(collect_below, n)
-                    state[key] = [blo, bhi, below, n]
+            ranges.setdefault(r["interval"], []).append((r["range"], r["n"], r["lo"], r["hi"]))
+        for (c, rank), (lo, hi, below) in state.items():
+            for _, n, first, last in sorted(ranges[ids[(c, lo, hi)]]):
+                if below + n >= rank:
+                    state[(c, rank)] = (first, last, below)
                     break
                 below += n
-    return result
-
-
-def _inside(state, iv) -> int:
-    return max(s[3] for k, s in state.items() if (k[0], s[0], s[1]) == iv)
-
-
-def _within(n: int, limit: int, iv) -> bool:
-    """True when an interval too narrow to split may be fetched; raise if not."""
-    if n > limit:
-        raise ValueError(f"cannot narrow {n} values of {iv[0]} in [{iv[1]}, {iv[2]}]")
-    return True
 
 
 def _exact_rank(n: int, q_num: int, q_den: int) -> int:
@@ -231,6 +200,11 @@ def numeric_summary(df: DataFrame, cols: Sequence[str] = SUMMARY_COLUMNS, exact:
             values.unpersist()
 
 
+def _finished(small: DataFrame) -> DataFrame:
+    """A result of few rows, computed now, while its inputs are still cached."""
+    return small.sparkSession.createDataFrame(small.collect(), small.schema)
+
+
 HISTOGRAM_COLUMNS = ("runtime", "revenue", "vote_average", "vote_count")
 
 
@@ -317,9 +291,10 @@ def histogram(df: DataFrame, cols: Sequence[str] = HISTOGRAM_COLUMNS, bins: int
                 edge(c, F.col("id") + 1).alias("hi"),
             )
             grid = part if grid is None else grid.unionByName(part)
-        return grid.join(counts, ["column_name", "bin"], "left").select(
+        filled = grid.join(counts, ["column_name", "bin"], "left").select(
             "column_name", "bin", "lo", "hi", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")
         )
+        return _finished(filled)
     finally:
         values.unpersist()
 
@@ -356,7 +331,7 @@ def density(df: DataFrame, col: str = "runtime", points: int = 200, bandwidth: f
         x = F.lit(lo) + F.col("i") * F.lit(hi - lo) / F.lit(points - 1)
         term = F.col("w") * F.exp(F.lit(-0.5) * ((x - F.col("v")) / F.lit(h)) ** 2)
         sums = grid.groupBy("i").agg(F.sum(term).alias("total"))
-        return sums.select(x.alias("x"), (F.col("total") * F.lit(norm)).alias("density"))
+        return _finished(sums.select(x.alias("x"), (F.col("total") * F.lit(norm)).alias("density")))
     finally:
         distinct.unpersist()
 
@@ -389,7 +364,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 sxx, syy, sxy = F.col(f"s{i}_{i}"), F.col(f"s{j}_{j}"), F.col(f"s{lo}_{hi}")
                 r = F.when(F.lit(bool(means[f"v{i}"] and means[f"v{j}"])) & (sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy)))
                 entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r")))
-        return sums.select(F.explode(F.array(*entries)).alias("e")).select("e.a", "e.b", "e.r")
+        return _finished(sums.select(F.explode(F.array(*entries)).alias("e")).select("e.a", "e.b", "e.r"))
     finally:
         complete.unpersist()
 

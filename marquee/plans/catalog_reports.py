@@ -85,8 +85,7 @@ def numeric_histograms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def runtime_density(spark: SparkSession, root: str) -> DataFrame:
-    out = stats.density(_catalog(spark, root), "runtime", 200)
-    return out.select("x", F.round("density", DIGITS).alias("density"))
+    return stats.density(_catalog(spark, root), "runtime", 200)
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -329,7 +328,7 @@ v AS (SELECT CAST(runtime AS DOUBLE) AS v FROM catalog WHERE runtime IS NOT NULL
 s AS (SELECT count(*) AS n, min(v) AS lo, max(v) AS hi, stddev_samp(v) AS sd FROM v),
 p AS (SELECT *, sd * pow(n, -1 / 5) AS h FROM s WHERE n >= 2 AND sd > 0),
 grid AS (SELECT p.*, lo + i * (hi - lo) / 199 AS x FROM p, range(0, 200) t(i))
-SELECT x, round(sum(exp(-0.5 * pow((x - v) / h, 2))) / (n * h * sqrt(2 * pi())), 9) AS density
+SELECT x, sum(exp(-0.5 * pow((x - v) / h, 2))) / (n * h * sqrt(2 * pi())) AS density
 FROM grid, v GROUP BY x, n, h
 """
 

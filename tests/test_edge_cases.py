@@ -250,8 +250,8 @@ def test_bucket_refinement_finds_exact_ranks(spark):
     values = _long_values(df, ["budget", "runtime"])
     bounds = _basic_bounds(values)
     targets = {"budget": [1, 2, 700, 1851, 3000, len(budget)], "runtime": [1, 626, 1251, 1877, len(runtime)]}
-    # A tiny fetch threshold and few buckets force several refinement passes.
-    got = order_statistics(values, targets, bounds, buckets=8, collect_below=5)
+    # Few buckets force several refinement passes.
+    got = order_statistics(values, targets, bounds, buckets=8)
     sb, sr = np.sort(budget), np.sort(runtime)
     for r in targets["budget"]:
         assert got[("budget", r)] == sb[r - 1]
@@ -265,10 +265,24 @@ def test_refinement_handles_ranges_too_narrow_to_split(spark):
     tiny = [5e-324 * k for k in range(1, 40)]
     df = spark.createDataFrame([(v,) for v in tiny], "runtime double")
     values = _long_values(df, ["runtime"])
-    got = order_statistics(values, {"runtime": [1, 20, 39]}, _basic_bounds(values), buckets=8, collect_below=2)
+    got = order_statistics(values, {"runtime": [1, 20, 39]}, _basic_bounds(values), buckets=8)
     assert [got[("runtime", r)] for r in (1, 20, 39)] == [tiny[0], tiny[19], tiny[38]]
 
 
+def test_refinement_spans_infinite_and_huge_values(spark):
+    from marquee.operators.stats import _basic_bounds, _long_values, order_statistics
+
+    inf = float("inf")
+    runtime = [-inf, -inf, -1.7e308, -3.0, 0.0, 1e-300, 2.0, 2.0, 1.7e308, inf]
+    budget = [inf] * 10
+    df = spark.createDataFrame(list(zip(runtime, budget)), "runtime double, budget double")
+    values = _long_values(df, ["runtime", "budget"])
+    ranks = list(range(1, 11))
+    got = order_statistics(values, {"runtime": ranks, "budget": ranks}, _basic_bounds(values), buckets=8)
+    assert [got[("runtime", r)] for r in ranks] == runtime
+    assert [got[("budget", r)] for r in ranks] == budget
+
+
 def test_csv_reader_multiple_files_short_rows_and_quotes(spark, scratch):
     import os
 
