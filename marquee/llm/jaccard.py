@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.components import connected
 from marquee.llm.storage import saved
-from marquee.llm.text import lists, mix, slices, span_hashes
+from marquee.llm.text import distinct, lists, mix, slices, span_hashes, window_hashes
 
 #: Bits of a bitmap that tasks look hashes up in; 2 MB at any size of the data.
 BITMAP_BITS = 1 << 24
@@ -59,11 +59,10 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     for _, texts in slices(column):
         starts, ends, first = texts.words()
         words = texts.word_hashes(starts, ends)
-        begin = np.arange(max(len(words) - width + 1, 0))
-        all_ = span_hashes(words, begin, begin + width)
+        all_ = window_hashes(words, width)
         for a, b in zip(first[:-1], first[1:]):
             if b - a >= width:
-                yield np.unique(all_[a : b - width + 1])
+                yield distinct(all_[a : b - width + 1])
             else:
                 yield span_hashes(words[a:b], np.array([0]), np.array([b - a])) if b > a else all_[:0]
 
@@ -101,36 +100,35 @@ def fewest_differences(a: np.ndarray, b: np.ndarray) -> int:
 
 def _measure(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys, parities, sets = [], [], [], [np.zeros(0, np.uint64)]
-        for found in shingle_sets(batch.column("text"), width):
-            sizes.append(len(found))
-            keys.append(_name(found))
-            parities.append(parity_bits(found).tobytes())
-            sets.append(found)
+        sets = list(shingle_sets(batch.column("text"), width))
+        sizes, keys, parities = [len(found) for found in sets], _names(sets), [parity_bits(found).tobytes() for found in sets]
         # Shingles that several sets of this batch have stand in its first row.
-        different = {key: i for i, key in enumerate(keys, 1)}
-        shared, counts = np.unique(np.concatenate([sets[0], *(sets[i] for i in different.values())]), return_counts=True)
+        different = np.unique(keys, return_index=True)[1]
+        held = np.sort(np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in different)]))
+        edges = np.flatnonzero(np.concatenate([[True], held[1:] != held[:-1], [True]])) if len(held) else np.zeros(1, np.int64)
+        shared, counts = held[edges[:-1]], np.diff(edges)
         several = counts >= LOCAL_SETS
-        bounds = np.append(0, np.full(len(keys), several.sum()))
+        bounds = np.append(0, np.full(len(sets), several.sum()))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(parities, pa.binary()), lists(shared[several].view(np.int64), bounds, pa.int64()), lists(counts[several], bounds, pa.int64())],
-            ["doc_id", "n", "set_key", "parity", "common", "common_in"],
+            [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(parities, pa.binary()), lists(shared[several].view(np.int64), bounds, pa.int64()), lists(counts[several], bounds, pa.int64())],
+            ["doc_id", "text_key", "n", "set_key", "parity", "common", "common_in"],
         )
 
 
-def _name(found: np.ndarray) -> int:
-    """A 64-bit hash that stands for a whole set."""
-    return int(mix(found.sum(keepdims=True) + np.uint64(len(found))).view(np.int64)[0])
+def _names(sets: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash for each set, that stands for the whole of it."""
+    return mix(np.array([found.sum() + np.uint64(len(found)) for found in sets], np.uint64)).view(np.int64)
 
 
 def prefix_keys(found: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
     """The join keys of a set of shingles, of which some are frequent."""
     n = len(found)
     allowed = _allowed(n, percent)
-    ordered = np.concatenate([found[~frequent], found[frequent]])
-    rare = n - int(frequent.sum())
+    ordered = found[~frequent]
+    rare = len(ordered)
     if rare > allowed:
         return ordered[: allowed + 1]
+    ordered = np.concatenate([ordered, found[frequent]])
     out = []
     for size_class in _size_classes(n, percent):
         classes = np.uint64(_classes(size_class, percent))
@@ -153,29 +151,19 @@ def prefix_keys(found: np.ndarray, frequent: np.ndarray, percent: int) -> np.nda
 
 def _keys(batches: Iterator[pa.RecordBatch], width: int, bits: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        names, sizes, found = [], [], [np.zeros(0, np.uint64)]
-        for shingles in shingle_sets(batch.column("text"), width):
-            if len(shingles):
-                names.append(_name(shingles))
-                sizes.append(len(shingles))
-                found.append(prefix_keys(shingles, in_bitmap(bits, shingles), percent))
-        counts = [len(x) for x in found[1:]]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(np.array(names, np.int64), counts)), pa.array(np.repeat(np.array(sizes, np.int64), counts))],
-            ["key", "id", "n"],
-        )
+        sets = [found for found in shingle_sets(batch.column("text"), width) if len(found)]
+        keys = [prefix_keys(found, in_bitmap(bits, found), percent) for found in sets]
+        ids = np.repeat(_names(sets), np.array([len(x) for x in keys], np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)), pa.array(ids)], ["key", "id"])
 
 
 def _sets_of(batches: Iterator[pa.RecordBatch], width: int, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Whole shingle sets of the texts whose set's name is in the bitmap."""
+    """Whole shingle sets of the texts whose hash is in the bitmap."""
     for batch in batches:
-        names, sets = [], [np.zeros(0, np.uint64)]
-        for found in shingle_sets(batch.column("text"), width):
-            if len(found) and in_bitmap(bits, np.array([name := _name(found)]))[0]:
-                names.append(name)
-                sets.append(found)
-        bounds = np.cumsum([len(x) for x in sets])
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), lists(np.concatenate(sets).view(np.int64), bounds, pa.int64())], ["id", "shingles"])
+        chosen = batch.filter(pa.array(in_bitmap(bits, batch.column("text_key").to_numpy())))
+        sets = list(shingle_sets(chosen.column("text"), width))
+        bounds = np.cumsum([0, *(len(x) for x in sets)])
+        yield pa.RecordBatch.from_arrays([pa.array(_names(sets)), lists(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64), bounds, pa.int64())], ["id", "shingles"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -225,10 +213,10 @@ def grouped(docs: DataFrame, width: int = 5, percent: int = 80, frequent_from: i
     texts without words have no shingles and link with nothing.
     ``frequent_from``: sets that make a shingle frequent; it moves work, not results.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("text_key", F.xxhash64("text"))
     measure = partial(_measure, width=width)
-    rows = saved(docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n long, set_key long, parity binary, common array<long>, common_in array<long>").withColumn("id", F.monotonically_increasing_id()))
-    sets = saved(rows.where("n > 0").groupBy(F.col("set_key").alias("id")).agg(F.min("doc_id").alias("least"), F.first("n").alias("n"), F.first("parity").alias("parity")))
+    rows = saved(docs.mapInArrow(measure, "doc_id long, text_key long, n long, set_key long, parity binary, common array<long>, common_in array<long>").withColumn("id", F.monotonically_increasing_id()))
+    sets = saved(rows.where("n > 0").groupBy(F.col("set_key").alias("id")).agg(F.min("doc_id").alias("least"), F.first("n").alias("n"), F.first("parity").alias("parity"), F.min("text_key").alias("text_key")))
 
     # The bitmap takes the most frequent shingles, as many as it can tell apart.
     counts = rows.where(F.size("common") > 0).select(F.explode(F.arrays_zip("common", "common_in")).alias("x"))
@@ -242,7 +230,7 @@ def grouped(docs: DataFrame, width: int = 5, percent: int = 80, frequent_from: i
             break
         fits = row.step
     bits = bitmap(counts.where(step >= fits), "shingle")
-    keys = docs.select("text").mapInArrow(partial(_keys, width=width, bits=bits, percent=percent), "key long, id long, n long")
+    keys = docs.select("text").mapInArrow(partial(_keys, width=width, bits=bits, percent=percent), "key long, id long")
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("top")).where("hub < top")
     shared = saved(keys.join(hubs, "key").distinct())
 
@@ -251,9 +239,9 @@ def grouped(docs: DataFrame, width: int = 5, percent: int = 80, frequent_from: i
         sides = [sets.select(F.col("id").alias(name), F.col("n").alias(f"{side}_n"), F.col("parity").alias(f"{side}_parity")) for name, side in (("a", "left"), ("b", "right"))]
         fits = F.least("left_n", "right_n") * 100 >= F.greatest("left_n", "right_n") * percent
         pairs = saved(pairs.join(sides[0], "a").join(sides[1], "b").where(fits).mapInArrow(partial(_possible, percent=percent), "a long, b long"))
-        members = saved(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-        whole = docs.select("text").mapInArrow(partial(_sets_of, width=width, bits=bitmap(members, "id")), "id long, shingles array<long>")
-        whole = saved(whole.join(members, "id").dropDuplicates(["id"]))
+        members = saved(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().join(sets.select("id", "text_key"), "id"))
+        whole = docs.select("text", "text_key").mapInArrow(partial(_sets_of, width=width, bits=bitmap(members, "text_key")), "id long, shingles array<long>")
+        whole = saved(whole.join(members, "id", "left_semi").dropDuplicates(["id"]))
         left, right = whole.toDF("a", "left_set"), whole.toDF("b", "right_set")
         return saved(pairs.join(left, "a").join(right, "b").mapInArrow(partial(_similar, percent=percent), "a long, b long"))
 
@@ -261,9 +249,12 @@ def grouped(docs: DataFrame, width: int = 5, percent: int = 80, frequent_from: i
     stars = shared.select("id", F.explode(F.array("hub", "top")).alias("hub")).where("id <> hub")
     pairs = stars.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
     links = linked(pairs)
-    placed = shared.select("key", "id", "n").join(connected(links).withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    # The stars compare all of a key with two sets; one key stands for all that the same sets have.
+    held = [F.count("*").alias("held"), F.bit_xor(F.xxhash64("id")).alias("ids"), F.min("hub").alias("hub"), F.min("top").alias("top")]
+    telling = shared.groupBy("key").agg(*held).where("held > 2").groupBy("held", "ids", "hub", "top").agg(F.min("key").alias("key")).select("key")
+    placed = shared.select("key", "id").join(telling, "key").join(connected(links).withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     open_ = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    placed = placed.join(open_, "key")
+    placed = saved(placed.join(open_, "key").join(sets.select("id", "n"), "id"))
     other = placed.select("key", *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "root")))
     fits = F.least("n", "n_2") * 100 >= F.greatest("n", "n_2") * percent
     more = placed.join(other, "key").where((F.col("root") < F.col("root_2")) & fits).select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct()

@@ -24,6 +24,7 @@ LOWER[65:91] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -61,6 +62,23 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return span_from_sums(prefix_sums(values), starts, ends)
 
 
+def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every ``width`` values in a row."""
+    n = max(len(values) - width + 1, 0)
+    sums = np.zeros(n, np.uint64)
+    for at, weight in enumerate(_power(_BASE, width)):
+        sums += values[at : at + n] * weight
+    return mix(sums)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in their order."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 def byte_codes(data: np.ndarray) -> np.ndarray:
     """A random odd number for each byte, to hash bytes by."""
     return _CODES[data]
@@ -89,8 +107,22 @@ class Texts:
         return starts, ends, np.searchsorted(starts, np.append(self.starts, len(self.data)))
 
     def word_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hashes of words in which ASCII capitals equal small letters."""
-        return span_hashes(byte_codes(LOWER[self.data]), starts, ends)
+        """Hashes of words in which ASCII capitals equal small letters.
+
+        Eight bytes are taken in at a time; words over 64 bytes are hashed as spans.
+        """
+        data, size = LOWER[self.data], ends - starts
+        eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+        out = mix((eights[starts] & _FIRST_BYTES[np.minimum(size, 8)]) + size.astype(np.uint64) * _BASE)
+        rest = np.flatnonzero(size > 8)
+        for at in range(8, 64, 8):
+            out[rest] = mix(out[rest] * _BASE + (eights[starts[rest] + at] & _FIRST_BYTES[np.minimum(size[rest] - at, 8)]))
+            rest = rest[size[rest] > at + 8]
+            if not len(rest):
+                break
+        if len(rest):
+            out[rest] = span_hashes(byte_codes(data), starts[rest], ends[rest])
+        return out
 
 
 def slices(column: pa.Array) -> Iterator[tuple[int, Texts]]:
