@@ -45,13 +45,27 @@ def _word_pattern(word: str) -> str:
 # A \xNN escape not preceded by an escaped backslash.
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 
+# The start of a \UNNNNNNNN escape, likewise; Python writes characters beyond
+# U+FFFF so when they don't print.
+_WIDE_ESCAPE = r"(?<=(?<!\\)(?:\\\\){0,50})\\U(?=00(?:0[1-9a-fA-F]|10)[0-9a-fA-F]{4})"
+
 # Options for from_json: keep the reader's defaults for quotes, accept other
 # backslash escapes such as \' inside single-quoted text.
 _JSON_OPTIONS = {"allowBackslashEscapingAnyCharacter": "true"}
 
 
 # Any token that needs a rewrite; cells without one skip the rewrites.
-_NEEDS_REPAIR = r"None|True|False|\\x"
+_NEEDS_REPAIR = r"None|True|False|\\x|\\U"
+
+
+def _wide_characters(text: Column) -> Column:
+    """Put the characters themselves for eight-digit escapes, which JSON lacks."""
+    parts = F.split(text, _WIDE_ESCAPE)
+    rest = F.transform(
+        F.slice(parts, F.lit(2), F.size(parts)),
+        lambda x: F.concat(F.decode(F.unhex(F.substring(x, 1, 8)), "UTF-32"), F.substr(x, F.lit(9))),
+    )
+    return F.when(text.contains("\\U"), F.concat(parts[0], F.array_join(rest, ""))).otherwise(text)
 
 
 def repair_literal(c: Column | str) -> Column:
@@ -61,7 +75,7 @@ def repair_literal(c: Column | str) -> Column:
     the common cell costs one quick scan instead of four regex passes.
     """
     cell = F.col(c) if isinstance(c, str) else c
-    out = cell
+    out = _wide_characters(cell)
     for word, json_word in _WORDS.items():
         out = F.regexp_replace(out, _word_pattern(word), "$1" + json_word)
     out = F.regexp_replace(out, _HEX_ESCAPE, r"$1\\u00$2")

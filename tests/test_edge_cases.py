@@ -324,6 +324,12 @@ def test_numbers_truncate_and_lists_must_be_lists(spark):
     assert [None if r.v is None else len(r.v) for r in got] == [1, None, None, 0]
 
 
+def test_eight_digit_escapes(spark):
+    cells = [r"[{'id': 1, 'name': 'a\U000e0001b\U0001F600'}]", r"[{'id': 1, 'name': 'a\\U0001F600'}]", r"[{'id': None, 'name': '\U00110000'}]"]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(cells)], "i int, t string").select("i", parse_list("t").alias("v")).orderBy("i").collect()
+    assert [r.v[0].name for r in got] == ["a\U000e0001b\U0001f600", r"a\U0001F600", "U00110000"]
+
+
 def test_constant_columns_have_no_density_and_no_correlation(spark):
     from pyspark.sql import functions as F
 
