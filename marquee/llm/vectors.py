@@ -6,6 +6,13 @@ makes superfluous (robust pruning).  The shards' neighbour lists are united, and
 each vector searches the graph of its shards: greedily from the medoid to its
 surroundings, then outwards over all neighbours within range.  Each hit is a
 cosine in double precision, so no false link can appear.
+
+Large groups of near copies spread over more shards than a vector belongs to.
+Vectors with many others in range, and those in range of them, form the crowd.
+It is cut into balls around leaders; each vector of it is compared with all balls
+that the triangle inequality allows to hold a link.  These comparisons return counts
+and the balls that hang together, never the pairs, whose number grows with the
+square of a group.
 """
 
 from __future__ import annotations
@@ -13,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +38,10 @@ OVERLAP = 3
 #: Nearest vectors that pruning chooses from, and neighbours that it keeps.
 POOL, DEGREE = 64, 24
 ALPHA = 1.2
+#: Others in range, within one shard, from which on a vector belongs to the crowd.
+CROWD = 16
+#: Vectors of the crowd that one task compares: members of balls, and those that look for links there.
+BLOCK_MEMBERS, BLOCK_SEEKERS = 2048, 16384
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -68,15 +80,15 @@ def pruned_graph(unit: np.ndarray) -> list[tuple[int, int]]:
     return np.concatenate(edges)
 
 
-def range_search(unit: np.ndarray, neighbours: np.ndarray, least: float) -> np.ndarray:
-    """Pairs of rows with a cosine of ``least`` or more that the graph leads to.
+def range_search(unit: np.ndarray, neighbours: np.ndarray, least: float, seekers: np.ndarray) -> np.ndarray:
+    """Pairs of rows with a cosine of ``least`` or more that the graph leads to from the rows ``seekers``.
 
     ``neighbours`` has a line for each row, filled up with the row itself.
     """
     n = len(unit)
     seen = np.eye(n, dtype=bool)
     medoid = int((unit @ unit.sum(0)).argmax())
-    rows, at = np.arange(n), np.full(n, medoid)
+    rows, at = seekers, np.full(n, medoid)
     score = unit @ unit[medoid]
     while len(rows):  # greedy descent: go on to the nearest neighbour while it is nearer
         near = neighbours[at[rows]]
@@ -88,7 +100,7 @@ def range_search(unit: np.ndarray, neighbours: np.ndarray, least: float) -> np.n
         rows = rows[better]
     # Expansion starts where the descent ended and at the vector's own place.
     found = []
-    queries, nodes = np.tile(np.arange(n), 2), np.concatenate([np.arange(n), at])
+    queries, nodes = np.tile(seekers, 2), np.concatenate([seekers, at[seekers]])
     step = max(1, 1_000_000 // neighbours.shape[1])  # bounds the memory of a round
     while len(queries):
         later = queries[step:], nodes[step:]
@@ -111,11 +123,25 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(values), -1)
 
 
-def _graph(shard: pa.Table) -> pa.Table:
-    edges = np.array(pruned_graph(_unit(_matrix(shard.column("vector")))), np.int64).reshape(-1, 2)
-    ids = shard.column("id").to_numpy()
-    edges = np.concatenate([edges, edges[:, ::-1]])
-    return pa.table({"id": ids[edges[:, 0]], "near": ids[edges[:, 1]]})
+def crowded(unit: np.ndarray, least: float) -> np.ndarray:
+    """Whether a row has ``CROWD`` others in range, or is in range of such a row."""
+    blocks = [unit[at : at + 1024] for at in range(0, len(unit), 1024)]
+    core = unit[np.concatenate([(x @ unit.T >= least).sum(1) > CROWD for x in blocks])]
+    return np.concatenate([(x @ core.T >= least).any(1) for x in blocks])
+
+
+def _graph(least: float):
+    """Edges in both directions, and a row without ``near`` for each vector of the crowd."""
+
+    def graph(shard: pa.Table) -> pa.Table:
+        unit, ids = _unit(_matrix(shard.column("vector"))), shard.column("id").to_numpy()
+        edges = np.array(pruned_graph(unit), np.int64).reshape(-1, 2)
+        edges = np.concatenate([edges, edges[:, ::-1]])
+        crowd = ids[crowded(unit, least)]
+        near = pa.chunked_array([pa.array(ids[edges[:, 1]], pa.int64()), pa.nulls(len(crowd), pa.int64())])
+        return pa.table({"id": np.concatenate([ids[edges[:, 0]], crowd]), "near": near})
+
+    return graph
 
 
 def _search(least: float):
@@ -130,12 +156,96 @@ def _search(least: float):
         start = np.searchsorted(of, np.arange(len(ids) + 1))
         neighbours = np.tile(np.arange(len(ids))[:, None], (1, max(1, int(np.diff(start).max(initial=0)))))
         neighbours[of, np.arange(len(of)) - start[of]] = near
-        pairs = ids[range_search(_unit(_matrix(shard.column("vector"))), neighbours, least)]
+        seekers = np.flatnonzero(~shard.column("crowd").to_numpy())
+        pairs = ids[range_search(_unit(_matrix(shard.column("vector"))), neighbours, least, seekers)]
         return pa.table({"a": pairs.min(1), "b": pairs.max(1)})
 
     return search
 
 
+def _balls(least: float):
+    """Each vector with the leader of its ball, which it links with, and their cosine."""
+
+    def balls(shard: pa.Table) -> pa.Table:
+        unit, ids = _unit(_matrix(shard.column("vector"))), shard.column("id").to_numpy()
+        leader, cosine, open_ = np.empty(len(ids), np.int64), np.ones(len(ids)), np.arange(len(ids))
+        while len(open_):
+            near = unit[open_] @ unit[open_[0]]
+            own = near >= least
+            leader[open_[own]], cosine[open_[own]] = ids[open_[0]], near[own]
+            open_ = open_[~own]
+        return shard.select(["id", "label", "vector", "copies"]).append_column("leader", pa.array(leader)).append_column("cosine", pa.array(cosine))
+
+    return balls
+
+
+def _bins(unit: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Bins of about ``BLOCK_MEMBERS`` vectors for balls, near ones together."""
+    bins, open_, n = np.empty(len(unit), np.int64), np.arange(len(unit)), 0
+    while len(open_):
+        order = open_[np.argsort(-(unit[open_] @ unit[open_[0]]), kind="stable")]
+        taken = max(1, int(np.searchsorted(np.cumsum(sizes[order]), BLOCK_MEMBERS, "right")))
+        bins[order[:taken]] = n
+        open_, n = np.sort(order[taken:]), n + 1
+    return bins
+
+
+def _blocks(balls: pd.DataFrame, least: float):
+    """Each vector of the crowd as a member of its bin, and as a seeker in every bin with a ball that may hold a link."""
+    plan, first = {}, 0
+    for label, own in balls.groupby("label"):
+        unit = _unit(np.stack(own.vector.to_numpy()).astype(np.float64))
+        bins, parts = _bins(unit, own["rows"].to_numpy()), -(-int(own["rows"].sum()) // BLOCK_SEEKERS)
+        reach = np.cos(np.minimum(np.arccos(np.clip(own.cosine.to_numpy(), -1, 1)) + np.arccos(least), np.pi)) - 1e-6
+        plan[int(label)] = unit, reach, bins, pd.Series(bins, own.leader.to_numpy()), parts, first
+        first += (int(bins.max()) + 1) * parts
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in (whole.slice(at, 1024) for at in range(0, len(whole), 1024)):
+                labels, ids, leaders = (batch.column(c).to_numpy() for c in ("label", "id", "leader"))
+                vectors = _unit(_matrix(pa.chunked_array([batch.column("vector")])))
+                for label in np.unique(labels):
+                    unit, reach, bins, bin_of, parts, start = plan[int(label)]
+                    rows = np.flatnonzero(labels == label)
+                    row, ball = np.nonzero(vectors[rows] @ unit.T >= reach)
+                    row, to = np.unique(np.stack([rows[row], bins[ball]]), axis=1)
+                    seek = start + to * parts + ids[row] % parts
+                    hold = start + np.repeat(bin_of[leaders[rows]].to_numpy() * parts, parts) + np.tile(np.arange(parts), len(rows))
+                    out = batch.select(["id", "vector", "copies", "leader"]).take(pa.array(np.concatenate([row, np.repeat(rows, parts)])))
+                    yield pa.RecordBatch.from_arrays(
+                        [*out.columns, pa.array(np.concatenate([seek, hold])), pa.array(np.arange(len(out)) >= len(row))], ["id", "vector", "copies", "leader", "block", "member"]
+                    )
+
+    return deal
+
+
+def _compare(least: float):
+    """For each seeker how many rows it links with here (``others``), and links between leaders whose balls hang together."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, copies, leader, member = (block.column(c).to_numpy() for c in ("id", "copies", "leader", "member"))
+        unit = _unit(_matrix(block.column("vector")))
+        members, seekers = np.flatnonzero(member), np.flatnonzero(~member)
+        members = members[np.argsort(leader[members], kind="stable")]
+        balls, first = np.unique(leader[members], return_index=True)
+        others, links = [np.zeros(0)], [np.zeros((0, 2), np.int64)]
+        for at in range(0, len(seekers), 1024):
+            own = seekers[at : at + 1024]
+            hit = unit[own] @ unit[members].T >= least
+            others.append(hit.astype(np.float64) @ copies[members].astype(np.float64) - np.where(np.isin(ids[own], ids[members]), copies[own], 0))
+            row, ball = np.nonzero(np.logical_or.reduceat(hit, first, axis=1))
+            links.append(np.unique(np.stack([leader[own[row]], balls[ball]], 1), axis=0))
+        links, others = np.unique(np.concatenate(links), axis=0), np.concatenate(others).astype(np.int64)
+        return pa.table({
+            "a": np.concatenate([ids[seekers], links[:, 0]]),
+            "b": pa.chunked_array([pa.nulls(len(seekers), pa.int64()), pa.array(links[:, 1])]),
+            "others": pa.chunked_array([pa.array(others), pa.nulls(len(links), pa.int64())]),
+        })
+
+    return compare
+
+
 def _assign(points: DataFrame) -> DataFrame:
     """Each point once for each of its shards, those of the nearest centres of its label."""
     counts = points.groupBy("label").count()
@@ -159,7 +269,7 @@ def _assign(points: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, lists(np.concatenate([[], *shards]).astype(np.int32), np.cumsum([0, *sizes]), pa.int32())], ["id", "label", "vector", "shards"])
 
     spread = points.mapInArrow(assign, "id long, label int, vector array<float>, shards array<int>")
-    return spread.select("id", "label", "vector", F.explode("shards").alias("shard"))
+    return spread.select("id", "label", "vector", F.col("shards")[0].alias("home"), F.explode("shards").alias("shard"))
 
 
 def near_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
@@ -177,13 +287,22 @@ def near_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
     points = saved(points.withColumn("id", F.monotonically_increasing_id()))
 
     shards = saved(_assign(points.select("id", "label", "vector")))
-    graph = shards.groupBy("label", "shard").applyInArrow(_graph, "id long, near long").distinct()
-    graph = graph.groupBy("id").agg(F.collect_list("near").alias("near"))
-    pairs = saved(shards.join(graph, "id", "left").groupBy("label", "shard").applyInArrow(_search(least), "a long, b long").distinct())
+    graph = shards.groupBy("label", "shard").applyInArrow(_graph(least), "id long, near long").distinct()
+    graph = saved(graph.groupBy("id").agg(F.collect_list("near").alias("near"), F.bool_or(F.col("near").isNull()).alias("crowd")))
+    searched = shards.drop("home").join(graph, "id", "left").withColumn("crowd", F.coalesce("crowd", F.lit(False)))
+    pairs = saved(searched.groupBy("label", "shard").applyInArrow(_search(least), "a long, b long").distinct())
 
     size = points.select("id", "copies")
-    ends = pairs.select("a", "b").union(pairs.select("b", "a")).join(size.toDF("b", "copies"), "b").groupBy("a").agg(F.sum("copies").alias("others"))
-    found = points.join(ends.withColumnRenamed("a", "id"), "id", "left").join(connected(pairs).withColumnRenamed("node", "id"), "id", "left")
+    crowd = shards.where("shard = home").join(graph.where("crowd").select("id"), "id").join(size, "id")
+    crowd = saved(crowd.groupBy("label", "shard").applyInArrow(_balls(least), "id long, label int, vector array<float>, copies long, leader long, cosine double"))
+    balls = crowd.groupBy("label", "leader").agg(F.count("*").alias("rows"), F.min("cosine").alias("cosine"), F.max(F.when(F.col("id") == F.col("leader"), F.col("vector"))).alias("vector"))
+    blocks = crowd.mapInArrow(_blocks(balls.toPandas(), least), "id long, vector array<float>, copies long, leader long, block long, member boolean")
+    compared = saved(blocks.groupBy("block").applyInArrow(_compare(least), "a long, b long, others long"))
+    links = pairs.union(crowd.select("id", "leader")).union(compared.where("b is not null").select("a", "b").distinct())
+
+    ends = pairs.select("a", "b").union(pairs.select("b", "a")).join(size.toDF("b", "copies"), "b").select("a", F.col("copies").alias("others"))
+    ends = ends.union(compared.where("b is null").select("a", "others")).groupBy("a").agg(F.sum("others").alias("others"))
+    found = points.join(ends.withColumnRenamed("a", "id"), "id", "left").join(connected(links).withColumnRenamed("node", "id"), "id", "left")
     found = found.withColumn("root", F.coalesce("root", "id")).withColumn("n_links", F.coalesce("others", F.lit(0)) + F.col("copies") - 1)
     found = found.join(found.groupBy("root").agg(F.min("least_id").alias("component_id")), "root").select("label", "vector", "n_links", "component_id")
     component = F.coalesce("component_id", "vec_id")

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from marquee.llm import html_text, jaccard, lines, mixing, pieces, quality, sharding, substrings, toxicity, vectors
@@ -247,6 +248,22 @@ def test_near_vectors(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(401, 406))
 
 
+def test_large_groups_of_near_vectors_keep_their_links(spark, scratch):
+    # Made-up vectors: one group of 20,000 near copies, which many shards share, and single ones around it.
+    rng = np.random.default_rng(5)
+    centre = rng.normal(size=64)
+    group = centre / np.linalg.norm(centre) + rng.normal(size=(20_000, 64)) * 0.23 / 8
+    data = np.concatenate([group, rng.normal(size=(2_000, 64))]).astype(np.float32)
+    unit = data / np.linalg.norm(data.astype(float), axis=1)[:, None]
+    links = np.concatenate([(unit[at : at + 1000] @ unit.T >= 0.93).sum(1) - 1 for at in range(0, len(unit), 1000)])
+    path = os.path.join(scratch, "near_group")
+    pd.DataFrame({"vec_id": np.arange(len(data)), "embedding": list(data), "label": 1}).to_parquet(path)
+    rows = spark.read.parquet(path).repartition(8)
+    got = vectors.near_vectors(rows).toPandas().sort_values("vec_id")
+    assert (got.n_links.to_numpy() <= links).all() and got.n_links.sum() >= 0.999 * links.sum() > 10**8
+    assert (got.component_id[:20_000][links[:20_000] > 0] == 0).all() and got.kept.sum() == 1 + (links == 0).sum()
+
+
 def test_toxicity_knows_misspelt_words(spark):
     # Made-up texts: the insult "dumbhead" stands in toxic ones, and misspelt in those that are held out.
     rng = random.Random(8)
