@@ -137,6 +137,11 @@ def test_repeated_runs_of_lines(docs, texts, nothing):
             if run in seen:
                 gone |= {full[at][0], full[at + 1][0]}
             seen.add(run)
+        for n, line in full:
+            if len(WORD.findall(line)) >= 50:
+                if line in seen:
+                    gone.add(n)
+                seen.add(line)
         left = "\n".join(x for n, x in enumerate(own) if n not in gone) if gone else text
         if not gone or WORD.search(left):
             want[i] = left
@@ -145,6 +150,13 @@ def test_repeated_runs_of_lines(docs, texts, nothing):
     assert lines.drop_repeated_runs(nothing).count() == 0
 
 
+def test_long_lines_go_without_their_neighbours(spark):
+    passage, short = " ".join(f"word{i}" for i in range(50)), " ".join(f"word{i}" for i in range(49))
+    rows = [(1, f"a\n{passage}\nb"), (2, f"c\n {passage}\nd"), (3, passage), (4, f"e\n{short}\nf"), (5, f"g\n{short}\nh"), (6, short)]
+    got = lines.drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    assert {r.doc_id: r.text for r in got.collect()} == {i: t for i, t in rows if i != 3} | {2: "c\nd"}
+
+
 def test_repeated_strings(docs, texts, nothing):
     data = [(t or "").encode() for t in texts]
     counts = Counter(b[i : i + 40] for b in data for i in range(len(b) - 39))
