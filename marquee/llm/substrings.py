@@ -8,6 +8,9 @@ prefix polynomial hashes: binary search finds how far they agree, in a logarithm
 number of steps, and a merge sort orders them.  From one start to the one before
 it, the order changes by a stable sort on one more byte.  Neighbours that agree
 over the whole length are repeats, once their bytes have been compared as well.
+Anchors with more contexts than one sort should hold, such as those of a passage
+that a large part of all texts has, have the strings around them counted by digest
+instead, which any number of tasks can share.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from marquee.llm.text import Texts, byte_codes, prefix_sums, slices, span_from_s
 
 #: Bytes of context that a task sorts at once, unless one anchor has more.
 SORT_BYTES = 4 << 20
+#: Contexts that an anchor may have to be sorted in one task.
+MOST_CONTEXTS = 8192
 
 
 def anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -226,6 +231,18 @@ def _search(length: int):
     return search
 
 
+def _counted(contexts: DataFrame, length: int) -> DataFrame:
+    """Spans of repeated strings, from contexts of any number for one anchor."""
+    starts = F.when(F.octet_length("bytes") >= length, F.sequence(F.lit(0), F.octet_length("bytes") - length))
+    strings = contexts.select("anchor", "text_key", "start", "before", "bytes", F.explode(starts).alias("at")).select(
+        "anchor", (F.col("before") - F.col("at")).alias("back"), F.md5(F.substring("bytes", F.col("at") + 1, F.lit(length))).alias("digest"), "text_key", (F.col("start") + F.col("at")).alias("start")
+    )
+    # With its anchor and the way back from it, each string of a text comes once.
+    key = ["anchor", "back", "digest"]
+    again = strings.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(*key)
+    return strings.join(again, key).select("text_key", "start", (F.col("start") + length).alias("end"))
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
@@ -248,13 +265,14 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("text_key"), *(pa.array([x[i] for x in out], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.string())))], ["text_key", "n_removed", "n_spans", "kept_sha256"])
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, most_contexts: int = MOST_CONTEXTS) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` for every row of ``docs``.
 
     Each byte goes that lies in a string of ``length`` bytes which also starts
     elsewhere, in the same text or another; the input as it is decides.  Null texts
     are empty.  ``docs`` is read several times and must give its rows in the same
-    partitions each time, as a table does.
+    partitions each time, as a table does.  No task sorts more than ``most_contexts``
+    places of one anchor; the result does not depend on it.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.monotonically_increasing_id().alias("id"))
     docs = docs.withColumn("text_key", F.xxhash64("text"))
@@ -275,9 +293,11 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     contexts = chosen(wanted).select("text_key", "text", "anchors").mapInArrow(_contexts(length), "anchor long, text_key long, start long, end long, before long, known boolean, bytes binary")
     contexts = saved(contexts)
-    spans = contexts.where("bytes is not null").select("anchor", "text_key", "start", "before", "bytes").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search(length), "text_key long, start long, end long")
+    open_ = contexts.where("bytes is not null").select("anchor", "text_key", "start", "before", "bytes")
+    many = F.broadcast(saved(open_.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > most_contexts).select("anchor")))
+    spans = open_.join(many, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search(length), "text_key long, start long, end long")
     known = contexts.where(F.col("known") & (F.col("end") - F.col("start") >= length)).select("text_key", "start", "end")
-    spans = saved(spans.union(known).groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")))
+    spans = saved(spans.union(_counted(open_.join(many, "anchor", "left_semi"), length)).union(known).groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")))
     removed = chosen(spans).select("text_key", "text", "spans").mapInArrow(_remove, "text_key long, n_removed long, n_spans long, kept_sha256 string")
 
     copied = F.coalesce(F.col("copies") > 1, F.lit(False))

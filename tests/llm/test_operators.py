@@ -157,10 +157,11 @@ def test_long_lines_go_without_their_neighbours(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {i: t for i, t in rows if i != 3} | {2: "c\nd"}
 
 
-def test_repeated_strings(docs, texts, nothing):
+@pytest.mark.parametrize("most_contexts", [2, substrings.MOST_CONTEXTS])
+def test_repeated_strings(docs, texts, nothing, most_contexts):
     data = [(t or "").encode() for t in texts]
     counts = Counter(b[i : i + 40] for b in data for i in range(len(b) - 39))
-    got = {r.doc_id: tuple(r)[1:] for r in substrings.remove_repeats(docs, 40).collect()}
+    got = {r.doc_id: tuple(r)[1:] for r in substrings.remove_repeats(docs, 40, most_contexts).collect()}
     for i, b in enumerate(data):
         left = bytearray(b"1" * len(b))
         for at in range(len(b) - 39):
