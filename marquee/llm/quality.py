@@ -3,8 +3,9 @@
 Every text gets word, symbol and repetition counts.  Besides these, lines that
 many different texts of one host share (menus, notices, licence lines) count as
 boilerplate: normalised lines are hashed, the different texts that hold a line
-are counted per host, lines above the limits are taken out, and a document that
-has too little left is rejected.
+are counted per host, lines above the limit are taken out, and a document that
+has too little left is rejected.  The limit is a number of texts, not a share of
+the host's, so that a notice counts the same in a small and in a large host.
 """
 
 from __future__ import annotations
@@ -84,15 +85,14 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def quality_verdicts(
     docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat_share: float = 0.5,
-    min_texts: int = 20, max_text_share: float = 0.1, min_left: float = 0.5,
+    min_texts: int = 20, min_left: float = 0.5,
 ) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text`` and ``host``) with its counts and verdicts.
 
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_share`` of the words in repeated three-word windows.  ``kept``:
     not so, and at least ``min_left`` of the words stay when the lines go that
-    over ``min_texts`` different texts and over ``max_text_share`` of the host's
-    different texts hold.  Exact copies count as one text, so a copied document
+    over ``min_texts`` different texts of the host hold.  Exact copies count as one text, so a copied document
     is no boilerplate.  Null texts have no words; null hosts form one host.
     """
     spark = docs.sparkSession
@@ -104,11 +104,7 @@ def quality_verdicts(
         .select("host", "text_key", F.col("x.lines").alias("line"), F.col("x.line_words").alias("words"))
         .distinct()
     )
-    hosts = rows.select("host", "text_key").distinct().groupBy("host").agg(F.count("*").alias("texts"))
-    common = (
-        held.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > min_texts)
-        .join(hosts, "host").where(F.col("n") > F.col("texts") * max_text_share).select("host", "line")
-    )
+    common = held.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > min_texts).select("host", "line")
     removed = held.join(common, ["host", "line"]).groupBy("host", "text_key").agg(F.sum("words").alias("n_boilerplate_words"))
     base = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.col("n_words") * max_repeat_share)
     left = F.col("n_words") - F.col("n_boilerplate_words")

@@ -80,6 +80,14 @@ def test_common_lines_deplete_documents(spark):
     assert got == {i: bool(i % 2) for i in range(30)}
 
 
+def test_common_lines_count_in_large_hosts(spark):
+    rng = random.Random(2)
+    menu = prose(rng, 200)
+    rows = [(i, f"{menu}\nonly {i}" if i % 33 == 0 else prose(rng, 100), "h") for i in range(1000)]
+    got = {r.doc_id: r.kept for r in quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("not base_failed").collect()}
+    assert got == {i: i % 33 != 0 for i in got} and len(got) > 990
+
+
 def test_shards(docs, texts, nothing):
     rows = sharding.assign_shards(docs, 5).collect()
     for shard in range(5):
