@@ -39,18 +39,18 @@ LOCAL_SETS = 3
 _PAGE = 32768  # bits in a row of Spark's bitmap functions
 
 
-def bitmap(values: DataFrame, column: str) -> np.ndarray:
-    """Bits, one byte each eight, at the places of all 64-bit values; others may share their places."""
-    place = F.pmod(F.col(column), F.lit(BITMAP_BITS)) + 1
+def bitmap(values: DataFrame, column: str, size: int = BITMAP_BITS) -> np.ndarray:
+    """``size`` bits, one byte each eight, at the places of all 64-bit values; others may share their places."""
+    place = F.pmod(F.col(column), F.lit(size)) + 1
     pages = values.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    out = np.zeros((BITMAP_BITS // _PAGE, _PAGE // 8), np.uint8)
+    out = np.zeros((size // _PAGE, _PAGE // 8), np.uint8)
     for row in pages.toLocalIterator():
         out[row.page - 1] = np.frombuffer(row.bits, np.uint8)
     return out.reshape(-1)
 
 
 def in_bitmap(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
-    place = values.view(np.uint64) & np.uint64(BITMAP_BITS - 1)
+    place = values.view(np.uint64) & np.uint64(8 * len(bits) - 1)
     return bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
