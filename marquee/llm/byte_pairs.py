@@ -29,8 +29,16 @@ from pyspark.sql.types import StringType
 
 from marquee.llm.text import lists
 
-#: How texts are split before encoding.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+def split_pattern(letter: str, number: str, other: str) -> str:
+    """How texts are split before encoding, for patterns of one character of each kind."""
+    return rf"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?{other}+|\s+(?!\S)|\s+"
+
+
+PATTERN = split_pattern(r"\p{L}", r"\p{N}", r"[^\s\p{L}\p{N}]")
+#: Letters and numbers below U+0250.
+LATIN_LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
+LATIN_NUMBERS = "0-9²³¹¼-¾"
 #: Short pieces, and pairs of tokens, that a task remembers before it starts anew.
 REMEMBERED = 500_000
 
@@ -92,14 +100,14 @@ class BytePairs:
         self.automaton.make_automaton()
         self.longest = max(map(len, self.ends))
         #: The next shorter token that a token starts with.
-        self.shorter = {token: next((token[:i] for i in range(len(token) - 1, 0, -1) if token[:i] in self.ends), b"") for token in self.ends}
-        self.split = self.split_rare = regex.compile(PATTERN).findall
-        self.rare = re.compile(f"[{plain[0]}-\U0010ffff]").search if plain else lambda text: None
-        if plain:
-            exact = PATTERN.replace(r"[^\s\p{L}\p{N}]", rf"[^\s[\p{{L}}\p{{N}}--[{plain}]]]")
-            for kind in (r"\p{L}", r"\p{N}"):
-                exact = exact.replace(f" ?{kind}+", f" ?[{kind}--[{plain}]]+")
-            self.split_rare = regex.compile(exact, regex.V1).findall
+        own = {token: token for token in self.ends}
+        self.shorter = {token: next((own[token[:i]] for i in range(len(token) - 1, 0, -1) if token[:i] in self.ends), b"") for token in self.ends}
+        # Texts of Latin letters only take a pattern with plain ranges, which is faster.
+        latin = split_pattern(f"[{LATIN_LETTERS}]", f"[{LATIN_NUMBERS}]", rf"[^\s{LATIN_LETTERS}{LATIN_NUMBERS}]")
+        self.split_latin = re.compile(latin).findall
+        self.beyond_latin = re.compile("[\x1c-\x1f\u0250-\u200f\u2028-\U0010ffff]").search
+        every = split_pattern(rf"[\p{{L}}--[{plain}]]", rf"[\p{{N}}--[{plain}]]", rf"[^\s[\p{{L}}\p{{N}}--[{plain}]]]") if plain else PATTERN
+        self.split = regex.compile(every, regex.V1).findall
         self.fits = _Remembered(lambda pair: self.stay_apart(*pair, math.inf))
         self.pieces = _Remembered(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes())
 
@@ -140,7 +148,7 @@ class BytePairs:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
-        split = self.split_rare if self.rare(text) else self.split
+        split = self.split if self.beyond_latin(text) else self.split_latin
         return np.frombuffer(b"".join(map(self.pieces.__getitem__, split(text))), "<u4")
 
     def decode(self, ids: Sequence[int]) -> bytes:

@@ -26,8 +26,8 @@ from marquee.llm.jaccard import bitmap, in_bitmap
 from marquee.llm.storage import saved
 from marquee.llm.text import LOWER, mix, slices
 
-#: Bytes of text in a shard, unless one Arrow batch is longer.
-SHARD_BYTES = 16 << 20
+#: Bytes of text in a shard, unless 256 rows or one text are longer.
+SHARD_BYTES = 8 << 20
 #: Bits of the bitmaps of frequent words and pairs: 8 MB.
 FILTER_BITS = 1 << 26
 
@@ -175,11 +175,13 @@ def _in_shards(batches: Iterator[pa.RecordBatch], count) -> Iterator[pa.RecordBa
 
     parts, size = [], 0
     for batch in batches:
-        parts.append(batch)
-        size += batch.nbytes
-        if size >= SHARD_BYTES:
-            yield from counted(parts)
-            parts, size = [], 0
+        for row in range(0, len(batch), 256):
+            part = batch.slice(row, 256)
+            if parts and size + part.nbytes > SHARD_BYTES:
+                yield from counted(parts)
+                parts, size = [], 0
+            parts.append(part)
+            size += part.nbytes
     if parts:
         yield from counted(parts)
 
