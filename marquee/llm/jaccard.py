@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,13 @@ from marquee.llm.components import connected
 from marquee.llm.storage import saved
 from marquee.llm.text import distinct, lists, mix, slices, span_hashes, window_hashes
 
-#: Bits of a bitmap that tasks look hashes up in; 2 MB at any size of the data.
+#: Bits of a bitmap that tasks look hashes up in: 2 MB, and 8 MB for frequent shingles, at any size of the data.
 BITMAP_BITS = 1 << 24
-#: Sets of one batch that must have a shingle for it to be counted as frequent.
-LOCAL_SETS = 3
+FREQUENT_BITS = 1 << 26
+#: Numbers of 64 parity bits that each set has in joins.
+SKETCH = 16
+#: Rows whose shingles a task holds at once.
+ROWS = 512
 _PAGE = 32768  # bits in a row of Spark's bitmap functions
 
 
@@ -89,6 +93,12 @@ def parity_bits(found: np.ndarray) -> np.ndarray:
     return np.packbits(flips & 1)
 
 
+def sketch(found: np.ndarray) -> np.ndarray:
+    """``SKETCH`` numbers whose bits the shingles of a set flip."""
+    flips = np.bincount((found >> np.uint64(20)).astype(np.int64) & (64 * SKETCH - 1), minlength=64 * SKETCH)
+    return np.packbits(flips & 1).view(np.int64)
+
+
 def fewest_differences(a: np.ndarray, b: np.ndarray) -> int:
     """A lower bound of the shingles that only one of two sets has, from their parity bits."""
     if len(a) < len(b):
@@ -98,21 +108,60 @@ def fewest_differences(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.bitwise_count(a ^ b).sum())
 
 
-def _measure(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of few rows, so that their shingles take little memory."""
     for batch in batches:
+        for row in range(0, len(batch), ROWS):
+            yield batch.slice(row, ROWS)
+
+
+def _measure(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in _parts(batches):
         sets = list(shingle_sets(batch.column("text"), width))
-        sizes, keys, parities = [len(found) for found in sets], _names(sets), [parity_bits(found).tobytes() for found in sets]
-        # Shingles that several sets of this batch have stand in its first row.
-        different = np.unique(keys, return_index=True)[1]
-        held = np.sort(np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in different)]))
-        edges = np.flatnonzero(np.concatenate([[True], held[1:] != held[:-1], [True]])) if len(held) else np.zeros(1, np.int64)
-        shared, counts = held[edges[:-1]], np.diff(edges)
-        several = counts >= LOCAL_SETS
-        bounds = np.append(0, np.full(len(sets), several.sum()))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(parities, pa.binary()), lists(shared[several].view(np.int64), bounds, pa.int64()), lists(counts[several], bounds, pa.int64())],
-            ["doc_id", "text_key", "n", "set_key", "parity", "common", "common_in"],
-        )
+        columns = [pa.array([len(found) for found in sets], pa.int64()), pa.array(_names(sets)), pa.array([parity_bits(found).tobytes() for found in sets], pa.binary())]
+        columns.append(lists(np.concatenate(list(map(sketch, sets))), SKETCH * np.arange(len(sets) + 1), pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), *columns], ["doc_id", "text_key", "n", "set_key", "parity", "sketch"])
+
+
+def _short(shingles: np.ndarray) -> np.ndarray:
+    return shingles >> np.uint64(32)
+
+
+def _dealt(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The shingles of each Arrow batch with the number of its sets that hold them, in packed rows by their last bits."""
+    for batch in batches:
+        held = []
+        for part in _parts([batch]):
+            sets = list(shingle_sets(part.column("text"), width))
+            held += [sets[i] for i in np.unique(_names(sets), return_index=True)[1]]
+        shingles, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+        bucket = (shingles & np.uint64(buckets - 1)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        bucket, shingles, counts = bucket[order], shingles[order], counts[order].astype(np.uint32)
+        starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else np.zeros(0, np.int64)
+        ends = np.append(starts[1:], len(bucket))
+        # 32 bits more tell shingles apart; if two seem one, that costs work, not results.
+        packed = [pa.array([values[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()) for values in (_short(shingles).astype(np.uint32), counts)]
+        yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), *packed], ["bucket", "shingles", "held"])
+
+
+def _frequent(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The shingles that ``least`` sets hold, from packed rows in the order of their buckets."""
+    rows = ((b, s, h) for batch in batches for b, s, h in zip(*(batch.column(i).to_pylist() for i in range(3))))
+    for _, group in groupby(rows, key=lambda row: row[0]):
+        _, shingles, counts = zip(*group)
+        found, place = np.unique(np.frombuffer(b"".join(shingles), np.uint32), return_inverse=True)
+        held = np.bincount(place, np.frombuffer(b"".join(counts), np.uint32)).astype(np.int64)
+        chosen = held >= least
+        yield pa.RecordBatch.from_arrays([pa.array(found[chosen].astype(np.int64)), pa.array(held[chosen])], ["shingle", "held"])
+
+
+def frequent_shingles(docs: DataFrame, width: int, least: int) -> DataFrame:
+    """``shingle``, shortened, and ``held`` of those that ``least`` sets hold or more, counted over all rows."""
+    # A task has one bucket at a time, which is smaller than what a task reads of the texts.
+    buckets = 1 << max(6, (4 * docs.rdd.getNumPartitions()).bit_length())
+    dealt = docs.select("text").mapInArrow(partial(_dealt, width=width, buckets=buckets), "bucket int, shingles binary, held binary")
+    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(partial(_frequent, least=least), "shingle long, held long")
 
 
 def _names(sets: list[np.ndarray]) -> np.ndarray:
@@ -150,32 +199,22 @@ def prefix_keys(found: np.ndarray, frequent: np.ndarray, percent: int) -> np.nda
 
 
 def _keys(batches: Iterator[pa.RecordBatch], width: int, bits: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches):
         sets = [found for found in shingle_sets(batch.column("text"), width) if len(found)]
-        keys = [prefix_keys(found, in_bitmap(bits, found), percent) for found in sets]
+        keys = [prefix_keys(found, in_bitmap(bits, _short(found)), percent) for found in sets]
         ids = np.repeat(_names(sets), np.array([len(x) for x in keys], np.int64))
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)), pa.array(ids)], ["key", "id"])
 
 
 def _sets_of(batches: Iterator[pa.RecordBatch], width: int, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Whole shingle sets of the texts whose hash is in the bitmap."""
-    for batch in batches:
+    for batch in _parts(batches):
         chosen = batch.filter(pa.array(in_bitmap(bits, batch.column("text_key").to_numpy())))
         sets = list(shingle_sets(chosen.column("text"), width))
         bounds = np.cumsum([0, *(len(x) for x in sets)])
         yield pa.RecordBatch.from_arrays([pa.array(_names(sets)), lists(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64), bounds, pa.int64())], ["id", "shingles"])
 
 
-def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for a, b in zip(batch.column("left_set"), batch.column("right_set")):
-            a, b = a.values.to_numpy(), b.values.to_numpy()
-            both = len(a) + len(b) - len(np.unique(np.concatenate([a, b])))
-            keep.append(100 * both >= percent * (len(a) + len(b) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
 def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         n, m = (batch.column(c).to_numpy() for c in ("left_n", "right_n"))
@@ -215,24 +254,29 @@ def grouped(docs: DataFrame, width: int = 5, percent: int = 80, frequent_from: i
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("text_key", F.xxhash64("text"))
     measure = partial(_measure, width=width)
-    rows = saved(docs.mapInArrow(measure, "doc_id long, text_key long, n long, set_key long, parity binary, common array<long>, common_in array<long>").withColumn("id", F.monotonically_increasing_id()))
-    sets = saved(rows.where("n > 0").groupBy(F.col("set_key").alias("id")).agg(F.min("doc_id").alias("least"), F.first("n").alias("n"), F.first("parity").alias("parity"), F.min("text_key").alias("text_key")))
+    rows = saved(docs.mapInArrow(measure, "doc_id long, text_key long, n long, set_key long, parity binary, sketch array<long>").withColumn("id", F.monotonically_increasing_id()))
+    sets = saved(rows.where("n > 0").groupBy(F.col("set_key").alias("id")).agg(F.min("doc_id").alias("least"), F.first("n").alias("n"), F.first("parity").alias("parity"), F.first("sketch").alias("sketch"), F.min("text_key").alias("text_key")))
 
     # The bitmap takes the most frequent shingles, as many as it can tell apart.
-    counts = rows.where(F.size("common") > 0).select(F.explode(F.arrays_zip("common", "common_in")).alias("x"))
-    counts = saved(counts.groupBy(F.col("x.common").alias("shingle")).agg(F.sum("x.common_in").alias("held")).where(F.col("held") >= frequent_from))
+    counts = saved(frequent_shingles(docs, width, frequent_from))
     step = F.floor(F.log2("held"))
     steps = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
     fits, total = 64, 0
     for row in steps:
         total += row["count"]
-        if total > BITMAP_BITS // 8:
+        if total > FREQUENT_BITS // 8:
             break
         fits = row.step
-    bits = bitmap(counts.where(step >= fits), "shingle")
+    bits = bitmap(counts.where(step >= fits), "shingle", FREQUENT_BITS)
     keys = docs.select("text").mapInArrow(partial(_keys, width=width, bits=bits, percent=percent), "key long, id long")
-    hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("top")).where("hub < top")
-    shared = saved(keys.join(hubs, "key").distinct())
+    several = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key")
+    shared = saved(keys.join(several, "key").distinct())
+    # A set that shares many keys with many others stands in the middle of its group: most of the group is similar to it.
+    held = shared.groupBy("key").agg(F.count("*").alias("held"))
+    central = shared.join(held, "key").groupBy("id").agg(F.sum("held").alias("met"))
+    shared = shared.join(central, "id")
+    hubs = shared.groupBy("key").agg(F.max_by("id", F.struct("met", "id")).alias("hub"), F.min_by("id", F.struct("met", "id")).alias("top"))
+    shared = saved(shared.join(hubs, "key"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar: by sizes and parity bits, then by whole sets."""
@@ -243,7 +287,9 @@ def grouped(docs: DataFrame, width: int = 5, percent: int = 80, frequent_from: i
         whole = docs.select("text", "text_key").mapInArrow(partial(_sets_of, width=width, bits=bitmap(members, "text_key")), "id long, shingles array<long>")
         whole = saved(whole.join(members, "id", "left_semi").dropDuplicates(["id"]))
         left, right = whole.toDF("a", "left_set"), whole.toDF("b", "right_set")
-        return saved(pairs.join(left, "a").join(right, "b").mapInArrow(partial(_similar, percent=percent), "a long, b long"))
+        both = F.size(F.array_intersect("left_set", "right_set"))
+        united = F.size("left_set") + F.size("right_set") - both
+        return saved(pairs.join(left, "a").join(right, "b").where(100 * both >= percent * united).select("a", "b"))
 
     # Each set with the first and the last of each key: two stars leave few groups apart.
     stars = shared.select("id", F.explode(F.array("hub", "top")).alias("hub")).where("id <> hub")
@@ -254,9 +300,12 @@ def grouped(docs: DataFrame, width: int = 5, percent: int = 80, frequent_from: i
     telling = shared.groupBy("key").agg(*held).where("held > 2").groupBy("held", "ids", "hub", "top").agg(F.min("key").alias("key")).select("key")
     placed = shared.select("key", "id").join(telling, "key").join(connected(links).withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     open_ = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    placed = saved(placed.join(open_, "key").join(sets.select("id", "n"), "id"))
-    other = placed.select("key", *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "root")))
-    fits = F.least("n", "n_2") * 100 >= F.greatest("n", "n_2") * percent
+    # Only pairs whose parity bits leave them a chance come out of the join.
+    bits = [f"bits_{i}" for i in range(SKETCH)]
+    placed = saved(placed.join(open_, "key").join(sets.select("id", "n", *(F.col("sketch")[i].alias(name) for i, name in enumerate(bits))), "id"))
+    other = placed.select("key", *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "root", *bits)))
+    differ = sum((F.bit_count(F.col(name).bitwiseXOR(F.col(f"{name}_2"))) for name in bits), F.lit(0))
+    fits = (F.least("n", "n_2") * 100 >= F.greatest("n", "n_2") * percent) & (differ * (100 + percent) <= (F.col("n") + F.col("n_2")) * (100 - percent))
     more = placed.join(other, "key").where((F.col("root") < F.col("root_2")) & fits).select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct()
     links = links.union(linked(more.join(pairs, ["a", "b"], "left_anti")))
 
