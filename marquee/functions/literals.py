@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    IntegerType,
     MapType,
     StringType,
     StructField,
@@ -82,10 +83,14 @@ def repair_literal(c: Column | str) -> Column:
     return F.when(cell.rlike(_NEEDS_REPAIR), out).otherwise(cell)
 
 
-def parse_literal(c: Column | str, schema: DataType | str, repair: bool = True) -> Column:
-    """Parse literal text into ``schema``; malformed cells give NULL."""
+def parse_literal(c: Column | str, schema: DataType, repair: bool = True) -> Column:
+    """Parse literal text into ``schema``; malformed cells, and cells with text
+    behind the literal, give NULL."""
     text = repair_literal(c) if repair else (F.col(c) if isinstance(c, str) else c)
-    return F.from_json(text, schema, _JSON_OPTIONS)
+    # The reader stops behind the first value, so it gets the cell between two fields: junk keeps it from the second.
+    around = StructType([StructField("cell", schema), StructField("end", IntegerType())])
+    read = F.from_json(F.concat(F.lit('{"cell": '), text, F.lit(', "end": 1}')), around, _JSON_OPTIONS)
+    return F.when(read["end"] == 1, read["cell"])
 
 
 STRING_MAP = MapType(StringType(), StringType())
@@ -111,8 +116,7 @@ KEYWORDS = list_of("id", "name")
 def parse_list(c: Column | str, schema: ArrayType = GENRES, repair: bool = True) -> Column:
     """Parse a list cell into an array of structs; malformed cells, lone objects
     and lists with text behind them give NULL."""
-    text = F.col(c) if isinstance(c, str) else c
-    return F.when(text.rlike(r"(?s)^\s*\[.*\]\s*$"), parse_literal(text, schema, repair))
+    return parse_literal(c, schema, repair)
 
 
 def joined_names(items: Column, field: str = "name", sep: str = ",") -> Column:

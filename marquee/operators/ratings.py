@@ -9,7 +9,7 @@ put a hot key's rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.values import is_number, utc_seconds_to_timestamp, utc_year
@@ -140,3 +140,18 @@ def top_rated(stats: DataFrame, min_ratings: int = 50, k: int = 100) -> DataFram
 def per_title_counts(df: DataFrame) -> DataFrame:
     """Rows and distinct users per movieId over all rows, NULL ratings included."""
     return df.groupBy("movieId").agg(F.count("*").alias("ratings"), F.countDistinct("userId").alias("users"))
+
+
+def rating_sessions(df: DataFrame, gap: int = 1800) -> DataFrame:
+    """``userId, session, start_time, end_time, ratings, titles``: each user's usable ratings,
+    split where more than ``gap`` seconds pass without one."""
+    by_time = Window.partitionBy("userId").orderBy("timestamp")
+    rows = usable(df).select("userId", "movieId", "timestamp")
+    # Rows of one second stay together, so sums per second leave fewer rows to order.
+    seconds = rows.groupBy("userId", "timestamp").agg(F.count("*").alias("n"), F.collect_set("movieId").alias("movies"))
+    starts = F.coalesce(F.col("timestamp") - F.lag("timestamp").over(by_time) > gap, F.lit(True))
+    numbered = seconds.withColumn("starts", starts.cast("int")).withColumn("session", F.sum("starts").over(by_time).cast("int"))
+    return numbered.groupBy("userId", "session").agg(
+        F.min("timestamp").alias("start_time"), F.max("timestamp").alias("end_time"), F.sum("n").alias("ratings"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("movies")))).cast("bigint").alias("titles"),
+    )

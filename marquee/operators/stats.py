@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -376,3 +377,32 @@ def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     r = F.when(varies & (sx != 0) & (sy != 0), F.try_divide(F.covar_samp(x, y), sx * sy))
     return kept.agg(F.count("*").cast("bigint").alias("titles"), r.alias("r"))
+
+
+def least_squares(df: DataFrame, target: str, terms: Sequence[str]) -> DataFrame:
+    """``term, coefficient, titles, r_squared``: ``target`` by ordinary least squares as an
+    intercept plus a coefficient times each of ``terms``; ``titles`` is the number of rows.
+
+    The columns are centred and scaled first, so that products of large values keep their
+    digits.  Only sums reach the driver.  Coefficients that the rows don't determine are NULL.
+    """
+    names = [*terms, target]
+    rows = df.select([F.col(c).cast("double").alias(c) for c in names])
+    first = rows.agg(F.count("*").alias("n"), *[F.avg(c).alias(f"mean_{c}") for c in names], *[F.stddev_pop(c).alias(f"spread_{c}") for c in names]).first()
+    means, spreads = ([first[f"{kind}_{c}"] or 0.0 for c in names] for kind in ("mean", "spread"))
+    unit = [(F.col(c) - mean) / (spread or 1.0) for c, mean, spread in zip(names, means, spreads)]
+    places = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
+    sums = rows.agg(*[F.avg(unit[i] * unit[j]).alias(f"p{i}_{j}") for i, j in places]).first()
+    products = np.zeros((len(names), len(names)))
+    for i, j in places:
+        products[i, j] = products[j, i] = sums[f"p{i}_{j}"] or 0.0
+    inner, outer = products[:-1, :-1], products[:-1, -1]
+    coefficients, fit = [None] * (len(terms) + 1), None
+    if first["n"] > len(terms) and np.linalg.matrix_rank(inner, tol=1e-10, hermitian=True) == len(terms):
+        scaled = np.linalg.solve(inner, outer)
+        slopes = scaled * spreads[-1] / np.array(spreads[:-1])
+        coefficients = [float(means[-1] - slopes @ np.array(means[:-1])), *map(float, slopes)]
+        if spreads[-1]:
+            fit = float(1 - (products[-1, -1] - 2 * scaled @ outer + scaled @ inner @ scaled) / products[-1, -1])
+    out = [(term, coefficient, first["n"], fit) for term, coefficient in zip(["intercept", *terms], coefficients)]
+    return df.sparkSession.createDataFrame(out, "term string, coefficient double, titles bigint, r_squared double")

@@ -62,10 +62,12 @@ def clean_catalog(raw: DataFrame, collection_keys: Sequence[str] = COLLECTION_KE
 
 
 def flatten_catalog(deduped: DataFrame, collection_keys: Sequence[str]) -> DataFrame:
-    """Add the collection keys and the joined-name columns to a deduplicated
-    catalog."""
-    flat = map_to_columns(deduped, parse_map("belongs_to_collection"), sorted(collection_keys))
-    return flat.withColumns({name: joined_names(parse_list(src, schema)) for name, (src, schema) in VALUE_COLUMNS.items()})
+    """Add the collection attributes, the joined-name columns and then any other
+    collection keys to a deduplicated catalog."""
+    parsed = parse_map("belongs_to_collection")
+    flat = map_to_columns(deduped, parsed, COLLECTION_KEYS)
+    flat = flat.withColumns({name: joined_names(parse_list(src, schema)) for name, (src, schema) in VALUE_COLUMNS.items()})
+    return map_to_columns(flat, parsed, sorted(set(collection_keys) - set(COLLECTION_KEYS)))
 
 
 def collection_keys(deduped: DataFrame) -> list[str]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marquee.operators import cleaning, joins, reports, stats
 from marquee.operators.nested import distinct_map_keys
 from marquee.functions.literals import parse_map
+from marquee.functions.values import is_number
 from marquee.plans import catalog as cat
 from marquee.sources.files import read_input
 from marquee.sources.schemas import CATALOG, CREDITS, KEYWORDS, LINKS, RATINGS
@@ -96,6 +97,15 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     return out.select("a", "b", F.round("r", DIGITS).alias("r"))
 
 
+def revenue_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Linear regression of revenue over titles with known money and complete measures."""
+    terms = ["budget", "popularity", "runtime", "vote_average", "vote_count"]
+    known = _catalog(spark, root).where("revenue > 0 AND budget > 0")
+    for term in terms[1:]:
+        known = known.where(is_number(F.col(term).cast("double")))
+    return stats.least_squares(known, "revenue", terms)
+
+
 def title_genres(spark: SparkSession, root: str) -> DataFrame:
     return reports.title_genres(_catalog(spark, root))
 

@@ -26,6 +26,10 @@ def latest_rating_per_pair(spark: SparkSession, root: str) -> DataFrame:
     return ratings.latest_per_pair(ratings.usable(_ratings(spark, root)))
 
 
+def user_rating_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.rating_sessions(_ratings(spark, root))
+
+
 def rating_value_histogram(spark: SparkSession, root: str) -> DataFrame:
     return ratings.rating_value_histogram(_ratings(spark, root))
 
@@ -185,3 +189,11 @@ pu AS (SELECT userId, sum(ratings) AS n FROM pg GROUP BY userId)
 SELECT pg.userId, pg.genre, pg.ratings, round(pg.ratings / pu.n, 9) AS share, pg.total / pg.ratings AS mean_rating
 FROM pg JOIN pu USING (userId)
 """
+
+USER_RATING_SESSIONS_SQL = """
+WITH u AS (SELECT userId, movieId, timestamp FROM ratings WHERE rating IS NOT NULL AND NOT isnan(rating)),
+g AS (SELECT *, CASE WHEN timestamp - lag(timestamp) OVER w <= 1800 THEN 0 ELSE 1 END AS starts FROM u WINDOW w AS (PARTITION BY userId ORDER BY timestamp)),
+n AS (SELECT *, CAST(sum(starts) OVER (PARTITION BY userId ORDER BY timestamp) AS INTEGER) AS session FROM g)
+SELECT userId, session, min(timestamp) AS start_time, max(timestamp) AS end_time, count(*) AS ratings, count(DISTINCT movieId) AS titles
+FROM n GROUP BY 1, 2
+"""

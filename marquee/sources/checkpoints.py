@@ -1,8 +1,8 @@
 """Where jobs cut lineage and keep streaming progress.
 
 The folder comes from the session: the checkpoint folder already set on the
-Spark context, else the ``spark.checkpoint.dir`` setting, else a folder
-inside the warehouse.  All three are shared by every executor of a cluster.
+Spark context, else the ``spark.checkpoint.dir`` setting, else, in a local
+session only, a folder inside the warehouse.
 """
 
 from __future__ import annotations
@@ -10,6 +10,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def _local_folder(spark: SparkSession, name: str) -> str:
+    """A folder in the warehouse, for sessions whose executors are on this machine."""
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set on the context if unset."""
     sc = spark.sparkContext
@@ -18,7 +25,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        folder = _local_folder(spark, "_checkpoints")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()
 
@@ -28,5 +35,5 @@ def streaming_root(spark: SparkSession) -> str:
     when set, else a folder inside the warehouse."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_streams"
+        folder = _local_folder(spark, "_streams")
     return folder.rstrip("/")

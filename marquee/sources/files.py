@@ -34,13 +34,13 @@ def input_format(spark: SparkSession, root: str, name: str) -> str:
     return "parquet" if path_exists(spark, input_path(root, name)) else "csv"
 
 
-def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, root: str, name: str, quoted: bool = True) -> DataFrame:
     """One input table: ``<root>/<name>.parquet``, or when that is absent the
     comma-separated ``<root>/<name>.csv`` (a file or a folder of files) read
     with the raw schema of the input, cells that do not parse becoming NULL."""
     if input_format(spark, root, name) == "parquet":
         return spark.read.parquet(input_path(root, name))
-    return read_csv(spark, csv_input_path(root, name), raw_schema(name), multiline=name in _MULTILINE_INPUTS)
+    return read_csv(spark, csv_input_path(root, name), raw_schema(name), multiline=name in _MULTILINE_INPUTS and quoted, quoted=quoted)
 
 
 def csv_table_options(name: str, quoted: bool = True) -> dict[str, str]:

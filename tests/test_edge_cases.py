@@ -351,6 +351,83 @@ def test_stored_table_follows_new_columns_and_can_refuse_to_overwrite(spark):
         save_table(spark.range(1), "edge_tables", "grows", mode="error")
 
 
+def test_stored_tables_replace_tables_of_any_kind(spark, scratch):
+    from marquee.sources.tables import save_table
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS edge_tables")
+    spark.range(3).withColumnRenamed("id", "old").write.saveAsTable("edge_tables.managed")
+    assert [r.id for r in save_table(spark.range(2), "edge_tables", "managed").orderBy("id").collect()] == [0, 1]
+    spark.range(3).write.option("path", scratch + "/elsewhere").saveAsTable("edge_tables.elsewhere")
+    assert save_table(spark.range(5), "edge_tables", "elsewhere").count() == 5
+    assert spark.read.parquet(scratch + "/elsewhere").count() == 3  # the files of the old table stay
+
+
+def test_refused_saves_change_nothing(spark):
+    import pytest
+    from marquee.sources.tables import save_table
+
+    save_table(spark.range(3), "edge_tables", "taken", mode="error")
+    with pytest.raises(ValueError):
+        save_table(spark.range(9).withColumnRenamed("id", "other"), "edge_tables", "taken", mode="error")
+    assert spark.table("edge_tables.taken").columns == ["id"] and spark.table("edge_tables.taken").count() == 3
+
+
+def test_text_behind_a_literal_makes_it_null(spark):
+    from marquee.functions.literals import parse_list, parse_map
+
+    cells = ["{'name': 'a'}", "{'name': 'a'} junk", "{'name': 'a'}} junk", "[{'name': 'a'}]", "[{'name': 'a'}] junk]", "[{'name': 'a'}], [{'name': 'b'}]", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(cells)], "i int, t string")
+    rows = df.select("i", parse_map("t").alias("m"), parse_list("t").alias("l")).orderBy("i").collect()
+    assert [r.m for r in rows] == [{"name": "a"}] + [None] * 7
+    assert [r.l and [x.name for x in r.l] for r in rows] == [None] * 3 + [["a"]] + [None] * 4
+
+
+def test_other_collection_keys_come_last(spark):
+    from marquee.plans.catalog import prepare_catalog
+    from marquee.sources.schemas import raw_catalog_schema
+
+    # A made-up title whose collection has a key that differs from a usual one only in case.
+    cells = {"id": "1", "genres": "[]", "production_companies": "[]", "production_countries": "[]", "belongs_to_collection": "{'slug': 's', 'Name': 'x', 'name': 'Trilogy'}"}
+    schema = raw_catalog_schema()
+    out = prepare_catalog(spark.createDataFrame([tuple(cells.get(f) for f in schema.fieldNames())], schema))
+    assert out.columns[-9:] == ["backdrop_path", "id", "name", "poster_path", "production_companies_values", "production_countries_values", "genres_value", "Name_2", "slug"]
+    row = out.first()
+    assert (row["name"], row["Name_2"], row["slug"], row["backdrop_path"]) == ("Trilogy", "x", "s", None)
+
+
+def test_regression_against_numpy(spark):
+    import numpy as np
+    import pytest
+    from marquee.operators.stats import least_squares
+
+    rng = np.random.default_rng(0)
+    x = rng.normal([1e8, 5.0], [3e7, 1.0], (50, 2))
+    y = 7e6 + x @ [2.5, 1e6] + rng.normal(0, 1e6, 50)
+    df = spark.createDataFrame([(*map(float, a), float(b)) for a, b in zip(x, y)], "a double, b double, y double")
+    rows = least_squares(df, "y", ["a", "b"]).collect()
+    want, rest, *_ = np.linalg.lstsq(np.column_stack([np.ones(50), x]), y)
+    assert [r.coefficient for r in rows] == pytest.approx(list(want), rel=1e-6)
+    assert rows[0].r_squared == pytest.approx(1 - rest[0] / ((y - y.mean()) ** 2).sum()) and rows[0].titles == 50
+    for bad in (df.withColumn("b", df.a * 2), df.limit(2), df.limit(0)):
+        assert {(r.coefficient, r.r_squared) for r in least_squares(bad, "y", ["a", "b"]).collect()} == {(None, None)}
+
+
+def test_titles_meet_over_frequent_keywords(spark):
+    import random
+
+    from marquee.operators.credits import titles_sharing_keywords
+
+    rng = random.Random(5)
+    sets = {i: {w for w in range(12) if rng.random() < (0.6 if w < 3 else 0.1)} for i in range(60)}
+    rows = [(i, str([{"id": w, "name": f"k{w}"} for w in words])) for i, words in sets.items()] + [(1, str([{"id": w, "name": ""} for w in sets[1]])), (None, "[]"), (99, "junk")]
+    got = titles_sharing_keywords(spark.createDataFrame(rows, "id long, keywords string"), k=4, frequent=8).collect()
+    want = []
+    for i, a in sets.items():
+        near = sorted((-len(a & b) / len(a | b), j, len(a & b)) for j, b in sets.items() if i != j and a & b)
+        want += [(i, at + 1, j, shared, -score) for at, (score, j, shared) in enumerate(near[:4])]
+    assert sorted(map(tuple, got)) == want
+
+
 def test_ties_go_to_the_smallest_ids(spark):
     from marquee.operators.recommend import _ranked
 

@@ -14,7 +14,8 @@ from tests.sql_check import assert_same, rows_of
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def root(request, data_dir):
+def root(request, spark, data_dir):
+    spark.sql("DROP DATABASE IF EXISTS movies CASCADE")  # registered tables stay as they are
     return os.path.join(data_dir, request.param)
 
 
