@@ -24,6 +24,10 @@ from pyspark.sql import functions as F
 from marquee.llm.byte_pairs import PATTERN
 from marquee.llm.text import lists
 
+#: Tokens of a run that are compared one by one before whole stretches are.
+SHORT_RUN = 4
+
+
 def byte_level_tokens(file: bytes) -> dict[bytes, int]:
     """The tokens of a byte-level BPE vocabulary in JSON, as bytes, with their ids.
 
@@ -45,21 +49,25 @@ def shared_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     starts, shifts, sizes = [], [], []
     i = j = 0
     while i < len(a):
-        run, step = 0, 1
-        while step:
-            if a[i + run : i + run + step] == b[j + run : j + run + step]:
-                run += step
-                step = 2 * step if i + run < len(a) else 0
+        start, shift = i, j - i
+        short = min(start + SHORT_RUN, len(a))
+        while i < short and a[i] == b[i + shift]:
+            i += 1
+        step = SHORT_RUN if i == start + SHORT_RUN else 0
+        while step and i < len(a):
+            if a[i : i + step] == b[i + shift : i + shift + step]:
+                i += step
+                step *= 2
             else:
                 step //= 2
-        run = min(run, len(a) - i)
-        if run:
-            starts.append(i)
-            shifts.append(j - i)
-            sizes.append(run)
-            i, j = i + run, j + run
-        while i < len(a) and a[i] != b[j]:
-            if a[i] < b[j]:
+        i = min(i, len(a))
+        if i > start:
+            starts.append(start)
+            shifts.append(shift)
+            sizes.append(i - start)
+        j = i + shift
+        while i < len(a) and (end := a[i]) != (other := b[j]):
+            if end < other:
                 i += 1
             else:
                 j += 1
