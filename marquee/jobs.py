@@ -38,7 +38,7 @@ JOBS: dict[str, Job] = {
     **_public(recommender, [
         "split_ratings", "als_factors", "predict_test_ratings", "als_test_rmse", "recommend_items_for_users",
         "recommend_users_for_items", "recommendations_with_titles", "train_recommender", "publish_recommendations", "recommend_for_new_users",
-        "similar_titles",
+        "similar_titles", "recommendation_quality", "tune_recommender",
     ]),
     **_public(streams, [
         "stream_ratings_ingest", "stream_current_ratings", "stream_movie_rating_counts", "stream_daily_rating_counts",

@@ -9,7 +9,7 @@ from marquee.jobs import JOBS
 
 
 def test_job_table_is_complete():
-    assert len(JOBS) == 64
+    assert len(JOBS) == 75
     assert all(callable(job) for job in JOBS.values())
 
 
