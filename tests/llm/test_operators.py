@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -244,12 +245,51 @@ def test_articles_of_pages(spark):
     assert got == {1: (want, len(want)), 2: (want, len(want)), 3: ("", 0), 4: ("", 0), 5: ("", 0)}
 
 
+@pytest.mark.parametrize(
+    ("inside", "want"),
+    [
+        ("<p>{long}</p><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p>", "{long} So x=2 holds."),
+        ("<div class=entry-header><h1>A title</h1></div><p>{long}</p>", "A title {long}"),
+        ("<p>{long}</p><div><p>Nice one, thanks a lot!</p></div>", "{long}"),
+        ("<p>{long}</p><h3>2 Comments</h3><div><p>{long}</p></div>", "{long}"),
+        ("<p>{long}</p><article><p>Nice one, thanks a lot!</p></article>", "{long}"),
+        ("<p>{long}</p><p><a href=/x>A source</a></p><p>{long}</p>", "{long} A source {long}"),
+        ("<p>{long}</p><ul><li>One<li>Two</ul><section><h2>More</h2><p>Yes.</p></section>", "{long} One Two More Yes."),
+        ("<div><p>Hi</p></div>", "Hi"),
+        ("<p>{long}</p><h2>Comments</h2>", "{long} Comments"),
+    ],
+)
+def test_what_belongs_to_an_article(inside, want):
+    # Made-up pages.
+    long = "This paragraph has enough words to look like the text of an article, whatever stands around it."
+    page = f"<body><nav><a href=/>Home</a></nav><article>{inside}</article><p>Call us today.</p><footer>(c)</footer></body>"
+    assert html_text.main_text(page.replace("{long}", long)) == want.replace("{long}", long)
+
+
+def test_cut_corrects_the_classifier():
+    long = "<p>This paragraph has enough words to look like the text of an article, whatever stands around it.</p>"
+    found = html_text.blocks(f"<article>{long}<p><a href=/x>A source</a></p>{long}</article>")
+    assert [cost > 0 for cost in html_text.costs(found)] == [True, False, True]
+
+
+@pytest.mark.parametrize("block", ["<p>Some words of a text here.</p>", "<div><p>Short</p></div>", "<p><a href=/x>Short</a></p>", "<div><b>x", "</i><p>Word"])
+def test_long_pages_take_time_in_proportion(block):
+    start = time.process_time()
+    html_text.main_text(f"<article>{block * 16000}</article>")
+    assert time.process_time() - start < 4
+
+
+def test_no_pages(spark):
+    # A column that clashes with one of the result is left out.
+    assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string, text int")).collect() == []
+
+
 def test_minimum_cut_equals_best_labelling():
     rng = np.random.default_rng(2)
     for _ in range(60):
         n = 7
-        costs = rng.integers(-5, 6, n).astype(float)
-        edges = [(i, j, float(rng.integers(0, 4))) for i in range(n) for j in range(i) if rng.random() < 0.5]
+        costs = rng.integers(-5, 6, n).tolist()
+        edges = [(i, j, int(rng.integers(0, 4))) for i in range(n) for j in range(i) if rng.random() < 0.5]
         price = lambda side: sum(c for c, s in zip(costs, side) if c > 0 and not s) - sum(c for c, s in zip(costs, side) if c < 0 and s) + sum(w for a, b, w in edges if side[a] != side[b])
         assert price(html_text.cut(list(costs), edges)) == min(price([k >> i & 1 for i in range(n)]) for k in range(1 << n))
 
