@@ -14,7 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.text import GAP, LOWER, Texts, slices
@@ -23,8 +23,8 @@ LENGTHS = (3, 4, 5)
 BUCKETS = 1 << 18
 #: Words without meaning that each text gets, so that one word can't decide a short text.
 NEUTRAL_WORDS = 20
-#: Training texts that must hold an n-gram for it to get a vector.
-LEAST_TEXTS = 15
+#: An n-gram that so many training texts hold counts half; rarer ones count less, as they say little about other texts.
+HALF_TEXTS = 10
 
 
 def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[np.ndarray, int]]]:
@@ -73,14 +73,14 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
 
 
-def train(texts: list[str], toxic: np.ndarray, dim: int = 2, steps: int = 700, batch: int = 64, rate: float = 0.04, seed: int = 5, least: int = LEAST_TEXTS) -> ToxicityModel:
+def train(texts: list[str], toxic: np.ndarray, dim: int = 2, steps: int = 700, batch: int = 64, rate: float = 0.04, seed: int = 5, half: float = HALF_TEXTS) -> ToxicityModel:
     """Fit subword vectors and softmax together: ``steps`` Adam steps or more, in whole passes over the texts.
 
-    N-grams that fewer than ``least`` of the texts hold say nothing about others;
-    they keep a vector of zeros, as those do that no text holds.
+    An n-gram that ``n`` texts hold is weighted by ``n / (n + half)``.  This regularises the
+    fit, as a rare n-gram needs a longer vector for the same effect; one that no text holds has none.
     """
     rng = np.random.default_rng(seed)
-    ids, shares = [], []
+    ids, shares, held_by = [], [], np.zeros(BUCKETS)
     for _, part in chain.from_iterable(slices(pa.array(texts[at : at + 100], pa.large_string())) for at in range(0, len(texts), 100)):
         starts, ends, first, grams = _features(part)
         whole = _whole(part, starts, ends).astype(np.int64)
@@ -93,12 +93,13 @@ def train(texts: list[str], toxic: np.ndarray, dim: int = 2, steps: int = 700, b
                 own.append(buckets[at].astype(np.int64))
                 share.append(np.repeat(1 / size[a:b], held))
             own, place = np.unique(np.concatenate(own), return_inverse=True)
+            held_by[own] += 1
             ids.append(own.astype(np.int32))
             shares.append((np.bincount(place, np.concatenate(share), len(own)) / (b - a + NEUTRAL_WORDS)).astype(np.float32))
-    known = np.bincount(np.concatenate(ids), minlength=BUCKETS) >= least
-    shares = [share[known[own]] for own, share in zip(ids, shares)]
-    ids = [own[known[own]] for own in ids]
-    vectors = rng.uniform(-1, 1, (BUCKETS, dim)) / dim * known[:, None]
+    weight = (held_by / (held_by + half)).astype(np.float32)
+    for own, share in zip(ids, shares):
+        share *= weight[own]
+    vectors = rng.uniform(-1, 1, (BUCKETS, dim)) / dim
     softmax, bias = np.zeros((dim, 2)), np.zeros(2)
     target = np.eye(2)[toxic.astype(int)]
     parts = [vectors, softmax, bias]
@@ -122,7 +123,7 @@ def train(texts: list[str], toxic: np.ndarray, dim: int = 2, steps: int = 700, b
                 mean += 0.1 * (slope - mean)
                 square += 0.001 * (slope**2 - square)
                 x -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return ToxicityModel((vectors @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
+    return ToxicityModel((vectors @ (softmax[:, 1] - softmax[:, 0]) * weight).astype(np.float32), float(bias[1] - bias[0]))
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -130,26 +131,30 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def fit(docs: DataFrame, labels: DataFrame, each: int = 2000, window: int = 3000, seed: int = 5) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, each: int = 2000, characters: int = 40_000_000, seed: int = 5) -> ToxicityModel:
     """A model from at most ``each`` toxic and twice as many clean labelled texts.
 
-    Rows that are held out, unlabelled or without text are not used.  A sample text
-    over ``window`` characters gives a stretch of that length.  These bounds keep the
-    sample, chosen by a hash of the id, small enough for one machine.
+    Rows that are held out, unlabelled or without text are not used.  Texts are used whole;
+    the sample, in the order of a hash of the id, ends before it has more than ``characters``.
+    These bounds keep it small enough for one machine.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
     chosen = known.where("toxic = 1").orderBy("draw", "doc_id").limit(each).union(known.where("toxic = 0").orderBy("draw", "doc_id").limit(2 * each))
-    rows = docs.select("doc_id", F.col("text").cast("string")).where("text is not null").join(chosen, "doc_id").orderBy("draw", "doc_id", "text").limit(3 * each)
-    start = F.pmod("draw", F.greatest(F.length("text") - window + 1, F.lit(1))) + 1
-    rows = rows.select(F.substr("text", start.cast("int"), F.lit(window)).alias("text"), "toxic").toPandas()
+    order = ("draw", "doc_id", "text")
+    rows = docs.select("doc_id", F.col("text").cast("string")).where("text is not null").join(chosen, "doc_id").orderBy(*order).limit(3 * each)
+    so_far = F.sum(F.length("text").cast("long")).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("so_far", so_far).where(F.col("so_far") <= characters).select("text", "toxic").toPandas()
     if rows.toxic.nunique() < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -1.0)
     return train(list(rows.text), rows.toxic.to_numpy())
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
-    """``docs`` with a toxicity score from 0 to 1 in ``column``, which no column of ``docs`` may have."""
+    """``docs`` with a toxicity score from 0 to 1 in ``column``, which no column of ``docs`` may have.
+
+    Null and empty texts get the score of a text without words.
+    """
     schema = docs.select("*", F.lit(0.0).alias(column)).schema
     names, texts = schema.names, docs.columns.index("text")
 
