@@ -33,6 +33,20 @@ def ids_in_range(user: str = "userId", item: str = "movieId") -> Column:
     return F.col(user).between(1, MAX_INT_ID) & F.col(item).between(1, MAX_INT_ID)
 
 
+#: Ratings whose groups a task holds at once, on average.
+ROWS_PER_TASK = 1 << 20
+
+
+def spread(df: DataFrame, ratings: DataFrame, *keys: str) -> DataFrame:
+    """``df``, made from ``ratings``, dealt by ``keys`` into as many partitions as the ratings need.
+
+    Groups with few rows each gain nothing from being combined before a shuffle, and the
+    tasks that read the table would hold one for nearly every row of a large file.
+    """
+    least = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(least, -(-ratings.count() // ROWS_PER_TASK)), *keys)
+
+
 def half_star(rating: str = "rating") -> Column:
     """Rating is one of 0.5, 1.0, ..., 5.0."""
     twice = F.col(rating).cast("double") * 2
@@ -108,7 +122,7 @@ def ratings_per_year(df: DataFrame) -> DataFrame:
 
 def movie_rating_stats(df: DataFrame) -> DataFrame:
     """Per title: ratings, raters, mean, sample deviation, first and last time."""
-    return usable(df).groupBy("movieId").agg(
+    return spread(usable(df), df, "movieId", "userId").groupBy("movieId").agg(
         F.count("*").alias("ratings"),
         F.countDistinct("userId").alias("users"),
         F.avg("rating").alias("mean_rating"),
@@ -120,7 +134,7 @@ def movie_rating_stats(df: DataFrame) -> DataFrame:
 
 def user_activity_stats(df: DataFrame) -> DataFrame:
     """Per user: ratings, titles, mean rating, first and last time."""
-    return usable(df).groupBy("userId").agg(
+    return spread(usable(df), df, "userId", "movieId").groupBy("userId").agg(
         F.count("*").alias("ratings"),
         F.countDistinct("movieId").alias("titles"),
         F.avg("rating").alias("mean_rating"),

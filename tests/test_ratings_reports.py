@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -25,3 +26,13 @@ def root(request, data_dir):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_sql(spark, root, name):
     assert_same(getattr(rr, name)(spark, root), root, getattr(rr, name.upper() + "_SQL"))
+
+
+def test_ratings_are_dealt_before_titles_are_counted(spark, monkeypatch):
+    from marquee.operators import ratings
+
+    monkeypatch.setattr(ratings, "ROWS_PER_TASK", 10)
+    rows = spark.range(400).selectExpr("id % 40 AS userId", "id % 7 AS movieId", "CAST(id % 5 AS float) AS rating", "id AS timestamp")
+    got = ratings.movie_rating_stats(rows)
+    assert re.search(r"Exchange hashpartitioning\(movieId\S+ userId\S+ 40\), REPARTITION", got._jdf.queryExecution().executedPlan().toString())
+    assert {(r.movieId, r.ratings, r.users) for r in got.collect()} == {(m, len(range(m, 400, 7)), len({i % 40 for i in range(m, 400, 7)})) for m in range(7)}
