@@ -1,21 +1,5 @@
 """Intermediate results in the cluster's shared folder."""
 
-from __future__ import annotations
+from marquee.sources.checkpoints import saved
 
-import uuid
-
-from pyspark.sql import DataFrame
-
-from marquee.sources.checkpoints import checkpoint_root
-
-
-def saved(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and read it back from the session's checkpoint folder.
-
-    Cuts the lineage, survives lost executors and takes less room than
-    ``checkpoint()``.  As with any checkpoint, the files stay in that folder.
-    """
-    spark = frame.sparkSession
-    path = f"{checkpoint_root(spark)}/{uuid.uuid4()}"
-    frame.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+__all__ = ["saved"]
