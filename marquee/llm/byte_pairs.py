@@ -155,6 +155,11 @@ class BytePairs:
         """The bytes that ``ids`` stand for."""
         return b"".join(map(self.tokens.__getitem__, ids))
 
+    def decode_rows(self, rows: pa.Array) -> pa.Array:
+        """The bytes that the ids of each row stand for."""
+        # NumPy makes Python numbers of many ids far faster than Arrow does.
+        return pa.array([self.decode(row.values.to_numpy().tolist()) if row.is_valid else b"" for row in rows], pa.binary())
+
 
 @lru_cache(maxsize=2)
 def _byte_pairs(ranks: bytes, plain: str) -> BytePairs:
@@ -182,8 +187,7 @@ def token_bytes(ids: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        encoder = _byte_pairs(ranks, "")
-        return pa.array([encoder.decode(row.values.to_pylist()) if row.is_valid else b"" for row in rows], pa.binary())
+        return _byte_pairs(ranks, "").decode_rows(rows)
 
     return decode(ids)
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+import timeit
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -36,6 +38,15 @@ def test_byte_pairs_equal_the_library(docs):
     assert len(rows) == len(TEXTS) and found.limit(0).count() == 0
 
 
+def test_reading_ids_takes_little_of_the_decoding():
+    encoder = byte_pairs.BytePairs({bytes([i]): i for i in range(256)})
+    ids = list(range(256)) * 2000
+    rows = pa.array([ids, None, []], pa.list_(pa.int32()))
+    assert encoder.decode_rows(rows).to_pylist() == [bytes(ids), b"", b""]
+    whole, joining = (min(timeit.repeat(run, number=1, repeat=5)) for run in (lambda: encoder.decode_rows(rows), lambda: encoder.decode(ids)))
+    assert whole < 4 * joining
+
+
 def test_shared_ends():
     rng = random.Random(0)
     for _ in range(500):
