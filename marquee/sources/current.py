@@ -23,6 +23,8 @@ ORDER = ("timestamp", "rating")
 
 def latest_per_key(df: DataFrame, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER) -> DataFrame:
     """One row per key: the largest ``order`` tuple wins (NULL lowest)."""
+    if set(df.columns) == set(keys):
+        return df.distinct()
     if tuple(order) == ORDER and set(df.columns) == set(keys) | set(ORDER):
         return latest_per_pair(df, keys)
     rest = [c for c in df.columns if c not in keys]
