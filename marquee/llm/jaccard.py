@@ -40,6 +40,8 @@ FREQUENT_BITS = 1 << 26
 SKETCH = 16
 #: Rows whose shingles a task holds at once.
 ROWS = 512
+#: Shingles that a task counts at once, unless one text has more.
+COUNTED = 1 << 19
 _PAGE = 32768  # bits in a row of Spark's bitmap functions
 
 
@@ -128,21 +130,29 @@ def _short(shingles: np.ndarray) -> np.ndarray:
 
 
 def _dealt(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The shingles of each Arrow batch with the number of its sets that hold them, in packed rows by their last bits."""
-    for batch in batches:
-        held = []
-        for part in _parts([batch]):
-            sets = list(shingle_sets(part.column("text"), width))
-            held += [sets[i] for i in np.unique(_names(sets), return_index=True)[1]]
-        shingles, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
-        bucket = (shingles & np.uint64(buckets - 1)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        bucket, shingles, counts = bucket[order], shingles[order], counts[order].astype(np.uint32)
-        starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else np.zeros(0, np.int64)
-        ends = np.append(starts[1:], len(bucket))
-        # 32 bits more tell shingles apart; if two seem one, that costs work, not results.
-        packed = [pa.array([values[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()) for values in (_short(shingles).astype(np.uint32), counts)]
-        yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), *packed], ["bucket", "shingles", "held"])
+    """Shingles with the number of sets that hold them, in packed rows by their last bits; about ``COUNTED`` are counted at once."""
+    held, total = [], 0
+    for part in _parts(batches):
+        sets = list(shingle_sets(part.column("text"), width))
+        for i in np.unique(_names(sets), return_index=True)[1]:
+            held.append(sets[i])
+            total += len(sets[i])
+            if total >= COUNTED:
+                yield _packed(held, buckets)
+                held, total = [], 0
+    yield _packed(held, buckets)
+
+
+def _packed(held: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+    shingles, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+    bucket = (shingles & np.uint64(buckets - 1)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    bucket, shingles, counts = bucket[order], shingles[order], counts[order].astype(np.uint32)
+    starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else np.zeros(0, np.int64)
+    ends = np.append(starts[1:], len(bucket))
+    # 32 bits more tell shingles apart; if two seem one, that costs work, not results.
+    packed = [pa.array([values[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()) for values in (_short(shingles).astype(np.uint32), counts)]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[starts]), *packed], ["bucket", "shingles", "held"])
 
 
 def _frequent(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are held in NumPy arrays at once, unless one text is longer.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 GAP = np.zeros(256, bool)
 GAP[[9, 10, 11, 12, 13, 32]] = True

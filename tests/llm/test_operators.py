@@ -343,3 +343,27 @@ def test_toxicity_knows_misspelt_words(spark):
     toxic, clean = ([r.score for r in held if (r.doc_id % 3 == 0) == kind] for kind in (True, False))
     assert np.mean([a > b for a in toxic for b in clean]) > 0.95
     assert all(r.predicted == 0 for r in got if r.doc_id in (1000, 1001))
+
+
+@pytest.mark.parametrize("task", ["shingles", "toxicity"])
+def test_tasks_hold_few_texts_at_once(task):
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from marquee.llm.text import slices
+
+    # Made-up words: 4,000 texts of 300 different ones.
+    words = np.random.default_rng(1).integers(1 << 40, size=(4000, 300)).astype(str)
+    batch = pa.record_batch({"text": pa.array([" ".join(x) for x in words])})
+    model = toxicity.ToxicityModel(np.ones(toxicity.BUCKETS, np.float32), 0.0)
+    tracemalloc.start()
+    try:
+        if task == "shingles":
+            held = sum(len(x) // 4 for part in jaccard._dealt(iter([batch]), 4, 64) for x in part["held"].to_pylist())
+            assert held == 4000 * 297
+        else:
+            assert sum(len(model.scores(part)) for _, part in slices(batch["text"])) == 4000
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
