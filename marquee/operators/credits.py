@@ -15,6 +15,9 @@ CAST = list_of("character", "name")
 CREW_IDS = list_of("id", "job", "name")
 CAST_IDS = list_of("id", "name")
 
+#: Pairs of titles that one task holds, on average.
+PAIRS = 1 << 20
+
 
 def title_keywords(keywords: DataFrame) -> DataFrame:
     """``id, keyword_id, keyword`` for every listed keyword of every row."""
@@ -98,9 +101,14 @@ def titles_sharing_keywords(keywords: DataFrame, k: int = 10, frequent: int = 10
     best = best.withColumn("place", F.row_number().over(fewest)).where(F.col("place") <= k + 1)  # one may be the title itself
     parts = common.select("common").distinct().select("common", F.explode("common").alias("keyword_id"))
     touching = parts.join(parts.withColumnRenamed("common", "other"), "keyword_id").select("common", "other").distinct()
-    far = common.join(touching, "common").join(best.select(F.col("common").alias("other"), "similar_id"), "other").select("id", "similar_id")
 
-    pairs = met.union(far).where("id <> similar_id").distinct()
+    # Lists of keywords take little room, but many pairs come from them: tasks are as many as the pairs need.
+    near = held.where(F.col("held").between(2, frequent)).agg(F.sum(F.col("held") * F.col("held")))
+    further = common.groupBy("common").agg(F.count("*").alias("titles")).join(touching, "common").agg(F.sum("titles") * (k + 1))
+    tasks = 1 + sum(row[0] or 0 for row in near.union(further).collect()) // PAIRS
+    far = common.join(touching, "common").repartition(tasks, "other").join(best.select(F.col("common").alias("other"), "similar_id"), "other").select("id", "similar_id")
+
+    pairs = met.union(far).where("id <> similar_id").repartition(tasks, "id").distinct()
     pairs = pairs.join(sets, "id").join(sets.toDF("similar_id", "similar_set", "similar_size"), "similar_id")
     shared = F.size(F.array_intersect("set", "similar_set")).cast("bigint")
     pairs = pairs.select("id", "similar_id", shared.alias("shared"), (F.col("size") + F.col("similar_size")).alias("both"))
